@@ -1,0 +1,25 @@
+"""Every query with reference SQL returns what the SQL returns, on clean and on odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from fleetpulse import jobs
+from fleetpulse.plans.sqltext import reference_sql, reference_sql_names
+from oracle import assert_same, duck, rows
+
+# Queries whose row order is part of the answer.
+ORDERED = {"most_delayed", "recently_delayed", "recently_delayed_as_of", "top_reporting_vehicles",
+           "capture_most_delayed", "capture_recently_delayed"}
+
+NAMES = reference_sql_names()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, data_root, name, folder):
+    tables = data_root / folder
+    query = getattr(jobs, name)
+    got = rows(query(spark, str(tables)))
+    want = duck(tables, reference_sql(name))
+    assert_same(got, want, ordered=name in ORDERED)
