@@ -17,4 +17,6 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
     dp = p2 - p1
     dl = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # Clamp rounding overshoot; ``least`` would skip nulls, so a null point stays null.
+    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))

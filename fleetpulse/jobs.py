@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import fleet
+from fleetpulse.plans import fleet, history
 from fleetpulse.schema import STATE_FIELDS
-from fleetpulse.sources.archive import active_reports, read_archive
+from fleetpulse.sources.archive import active_reports, flatten_archive, read_archive
 
 # Fixed anchor used by the point-in-time examples: 2026-05-04 08:00 UTC in epoch ms.
 EXAMPLE_AS_OF_MS = 1_777_881_600_000
@@ -98,3 +98,46 @@ def most_delayed_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.stale_vehicles(_active(spark, tables_dir, ["id", "lastupdate", "lineid"]))
+
+
+# ------------------------------------------------------------ report sequences
+
+def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.report_history(_active(spark, tables_dir, ["id", "lastupdate"]))
+
+
+def last_report_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.last_report_gap(_active(spark, tables_dir, ["id", "lastupdate"]))
+
+
+def avg_report_interval_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.avg_report_interval_all(_active(spark, tables_dir, ["id", "lastupdate"]))
+
+
+def report_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.report_gap_stats(_active(spark, tables_dir, ["id", "lastupdate"]))
+
+
+def report_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.report_gap_histogram(_active(spark, tables_dir, ["id", "lastupdate"]))
+
+
+def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.vehicle_trips(_active(spark, tables_dir, ["id", "lastupdate", "laststopid"]))
+
+
+def inactive_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reports = flatten_archive(read_archive(spark, tables_dir), ["id", "lastupdate", "isinactive"], keep=())
+    return history.inactive_transitions(reports)
+
+
+def course_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.course_assignments(_active(spark, tables_dir, ["id", "lastupdate", "lineid", "course"]))
+
+
+def vehicle_distance_travelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.vehicle_distance_travelled(_active(spark, tables_dir, ["id", "lastupdate", "lat", "lng"]))
+
+
+def avg_current_delay_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.avg_current_delay_series(_active(spark, tables_dir, ["id", "lastupdate", "delay"]))
