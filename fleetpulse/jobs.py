@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import fleet, history
+from fleetpulse.plans import fleet, history, stops
 from fleetpulse.schema import STATE_FIELDS
 from fleetpulse.sources.archive import active_reports, flatten_archive, read_archive
 
@@ -141,3 +141,29 @@ def vehicle_distance_travelled(spark: SparkSession, tables_dir: str) -> DataFram
 
 def avg_current_delay_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.avg_current_delay_series(_active(spark, tables_dir, ["id", "lastupdate", "delay"]))
+
+
+# ------------------------------------------------------------ stops
+
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stops.stop_arrivals(_active(spark, tables_dir, ["id", "lastupdate", "laststopid", "lineid"]))
+
+
+def stop_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _arrivals(spark, tables_dir)
+
+
+def line_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stops.line_headways(_arrivals(spark, tables_dir))
+
+
+def stop_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stops.stop_travel_times(_arrivals(spark, tables_dir))
+
+
+def stop_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stops.stop_network_components(_arrivals(spark, tables_dir))
+
+
+def stop_hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stops.stop_hop_distances(_arrivals(spark, tables_dir))
