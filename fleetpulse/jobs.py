@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import fleet, history, stops
+from fleetpulse.functions.predicates import is_active
+from fleetpulse.plans import fleet, history, profiles, quality, stops
 from fleetpulse.schema import STATE_FIELDS
 from fleetpulse.sources.archive import active_reports, flatten_archive, read_archive
+from fleetpulse.sources.feed import read_feed
 
 # Fixed anchor used by the point-in-time examples: 2026-05-04 08:00 UTC in epoch ms.
 EXAMPLE_AS_OF_MS = 1_777_881_600_000
@@ -167,3 +169,74 @@ def stop_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stops.stop_hop_distances(_arrivals(spark, tables_dir))
+
+
+# ------------------------------------------------------------ input health
+
+def active_reports_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return active_reports(read_archive(spark, tables_dir))
+
+
+def deduplicated_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.deduplicated_reports(flatten_archive(read_archive(spark, tables_dir)))
+
+
+def duplicate_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_report_counts(flatten_archive(read_archive(spark, tables_dir), keep=()))
+
+
+def decode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.decode_reports(read_feed(spark, tables_dir))
+
+
+def invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_messages(read_feed(spark, tables_dir))
+
+
+def feed_quality_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_quality_hourly(read_feed(spark, tables_dir))
+
+
+def late_arrival_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrival_stats(
+        flatten_archive(read_archive(spark, tables_dir), ["lastupdate"], keep=("received_at",)))
+
+
+def out_of_order_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.out_of_order_reports(quality.decode_reports(read_feed(spark, tables_dir)))
+
+
+def top_reporting_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.top_reporting_vehicles(flatten_archive(read_archive(spark, tables_dir), ["id"], keep=()))
+
+
+def approx_top_reporting_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.heavy_reporting_vehicles(flatten_archive(read_archive(spark, tables_dir), ["id"], keep=()))
+
+
+# ------------------------------------------------------------ profiles
+
+def line_delay_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.line_delay_hourly(profiles.distinct_reports(_active_all(spark, tables_dir)))
+
+
+def delay_percentiles_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.delay_percentiles_by_line(profiles.distinct_reports(_active_all(spark, tables_dir)))
+
+
+def approx_delay_percentiles_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.approx_delay_percentiles_by_line(_active(spark, tables_dir, ["id", "lastupdate", "lineid", "delay"]))
+
+
+def distinct_vehicles_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.distinct_vehicles_per_window(_active(spark, tables_dir, ["id", "lastupdate"]))
+
+
+def approx_distinct_vehicles_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.approx_distinct_vehicles_per_window(_active(spark, tables_dir, ["id", "lastupdate"]))
+
+
+def _active_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active archive rows with every attribute field, the flag included."""
+    flat = flatten_archive(read_archive(spark, tables_dir), keep=())
+    return flat.where(is_active())

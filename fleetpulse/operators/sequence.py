@@ -126,3 +126,24 @@ def newest_two(df: DataFrame, key: str, time: str, newest: str = "newest",
     agg = top.groupBy(key).agg(F.max(time).alias(newest), F.min(time).alias("_lo"))
     return agg.select(key, newest,
                       F.when(F.col("_lo") < F.col(newest), F.col("_lo")).alias(previous))
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
+                       bucket_size: int) -> DataFrame:
+    """Add ``out``: the largest ``value`` on rows of the same key strictly before this row in ``order``.
+
+    ``order`` is a unique, numeric sequence (such as an arrival number); rows are
+    bucketed by ``order // bucket_size`` so a hot key spreads over many tasks, and the
+    maximum of all earlier buckets of the key comes from a per-bucket table.
+    """
+    x = df.withColumn(_B, _bucket(order, bucket_size))
+    w = (Window.partitionBy(*keys, _B).orderBy(F.col(order).asc())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    x = x.withColumn("_seq_in", F.max(value).over(w))
+    aliases = _key_aliases(keys)
+    wb = Window.partitionBy(*aliases).orderBy("_seq_rb").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (df.withColumn(_B, _bucket(order, bucket_size)).groupBy(*keys, _B).agg(F.max(value).alias("_seq_bm"))
+             .select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)], F.col(_B).alias("_seq_rb"), "_seq_bm")
+             .withColumn("_seq_carry", F.max("_seq_bm").over(wb)).drop("_seq_bm"))
+    return (x.join(carry, _null_safe_on(keys, aliases), "left")
+            .select(*df.columns, F.greatest("_seq_in", "_seq_carry").alias(out)))

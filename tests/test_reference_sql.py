@@ -13,13 +13,15 @@ ORDERED = {"most_delayed", "recently_delayed", "recently_delayed_as_of", "top_re
            "capture_most_delayed", "capture_recently_delayed"}
 
 NAMES = reference_sql_names()
+# Query names whose job function is named differently.
+JOB_NAMES = {"active_reports": "active_reports_table"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, data_root, name, folder):
     tables = data_root / folder
-    query = getattr(jobs, name)
+    query = getattr(jobs, JOB_NAMES.get(name, name))
     got = rows(query(spark, str(tables)))
     want = duck(tables, reference_sql(name))
     assert_same(got, want, ordered=name in ORDERED)
