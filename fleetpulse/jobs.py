@@ -10,11 +10,15 @@ from ``fleetpulse.session.work_dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import is_active
-from fleetpulse.plans import fleet, history, profiles, quality, stops
+from fleetpulse.plans import fleet, history, landing, profiles, quality, stops
 from fleetpulse.schema import STATE_FIELDS
 from fleetpulse.sources.archive import active_reports, flatten_archive, read_archive
+from fleetpulse.session import work_dir
+from fleetpulse.sources.capture import capture_scan, read_capture_lines
+from fleetpulse.sources.decode import decode_messages
 from fleetpulse.sources.feed import read_feed
 
 # Fixed anchor used by the point-in-time examples: 2026-05-04 08:00 UTC in epoch ms.
@@ -240,3 +244,61 @@ def _active_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active archive rows with every attribute field, the flag included."""
     flat = flatten_archive(read_archive(spark, tables_dir), keep=())
     return flat.where(is_active())
+
+
+# ------------------------------------------------------------ capture files
+
+def _capture_active(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
+    messages = capture_scan(read_capture_lines(spark, tables_dir))
+    fields = list(dict.fromkeys([*fields, "isinactive", "id", "lastupdate"]))
+    return decode_messages(messages, fields=fields).where(is_active())
+
+
+def _write_result(spark: SparkSession, name: str, result: DataFrame, order: list | None = None) -> DataFrame:
+    """Write a job's result rows to a fresh folder of the shared work area and read them back."""
+    out = work_dir(spark, "results", name, fresh=True)
+    result.write.mode("errorifexists").parquet(out)
+    back = spark.read.parquet(out)
+    return back.orderBy(*order) if order else back
+
+
+def capture_scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capture_scan(read_capture_lines(spark, tables_dir))
+
+
+def capture_northbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = fleet.northbound_vehicles(_capture_active(spark, tables_dir, ["bearing"]))
+    return _write_result(spark, "capture_northbound", result)
+
+
+def capture_train_last_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = fleet.train_last_stop(_capture_active(spark, tables_dir, ["vtype", "laststopid"]))
+    return _write_result(spark, "capture_train_last_stop", result)
+
+
+def capture_most_delayed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = fleet.most_delayed(_capture_active(spark, tables_dir, ["delay"]))
+    return _write_result(spark, "capture_most_delayed", result, [F.col("delay").desc(), F.col("id").asc()])
+
+
+def capture_recently_delayed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = fleet.recently_delayed(_capture_active(spark, tables_dir, ["delay"]))
+    return _write_result(spark, "capture_recently_delayed", result, [F.col("lastupdate").desc(), F.col("id").asc()])
+
+
+def capture_avg_current_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = fleet.avg_current_delay(_capture_active(spark, tables_dir, ["delay"]))
+    return _write_result(spark, "capture_avg_current_delay", result)
+
+
+def capture_avg_report_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = fleet.avg_report_interval(_capture_active(spark, tables_dir, []))
+    return _write_result(spark, "capture_avg_report_interval", result)
+
+
+def report_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the stored capture lines into a fresh report table and read the table back."""
+    root = work_dir(spark, "report_landing", fresh=True)
+    table, quarantine = f"{root}/reports", f"{root}/quarantine"
+    landing.land_capture(read_capture_lines(spark, tables_dir), table, quarantine)
+    return spark.read.parquet(table)

@@ -14,7 +14,7 @@ ORDERED = {"most_delayed", "recently_delayed", "recently_delayed_as_of", "top_re
 
 NAMES = reference_sql_names()
 # Query names whose job function is named differently.
-JOB_NAMES = {"active_reports": "active_reports_table"}
+JOB_NAMES = {"active_reports": "active_reports_table", "capture_scan": "capture_scan_lines"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
