@@ -9,6 +9,8 @@ from ``fleetpulse.session.work_dir``.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from fleetpulse.plans import fleet, history, landing, profiles, quality, stops
 from fleetpulse.schema import STATE_FIELDS
 from fleetpulse.sources.archive import active_reports, flatten_archive, read_archive
 from fleetpulse.session import work_dir
-from fleetpulse.sources.capture import capture_scan, read_capture_lines
+from fleetpulse.sources.capture import capture_scan, read_capture_files, read_capture_lines
 from fleetpulse.sources.decode import decode_messages
-from fleetpulse.sources.feed import read_feed
+from fleetpulse.sources.feed import read_feed, read_feed_stream
+from fleetpulse.streaming import live
 
 # Fixed anchor used by the point-in-time examples: 2026-05-04 08:00 UTC in epoch ms.
 EXAMPLE_AS_OF_MS = 1_777_881_600_000
@@ -302,3 +305,145 @@ def report_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, quarantine = f"{root}/reports", f"{root}/quarantine"
     landing.land_capture(read_capture_lines(spark, tables_dir), table, quarantine)
     return spark.read.parquet(table)
+
+
+# ------------------------------------------------------------ live jobs, replayed over the stored feed
+#
+# Each function replays the stored feed as a stream until it is exhausted, in a
+# fresh folder of the shared work area, and returns the job's final result.
+
+def _replay(spark: SparkSession, tables_dir: str, name: str, start) -> tuple[str, list]:
+    root = work_dir(spark, name, fresh=True)
+    queries = start(read_feed_stream(spark, tables_dir), root)
+    queries = queries if isinstance(queries, list) else [queries]
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"{name} failed: {q.exception()}")
+    return root, queries
+
+
+def stream_northbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_northbound",
+                      lambda feed, r: live.northbound_stream(feed, f"{r}/out", f"{r}/checkpoint", trigger=live.REPLAY))
+    return spark.read.schema("id string, bearing double, lastupdate bigint").parquet(f"{root}/out")
+
+
+def stream_train_last_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_train_last_stop",
+                      lambda feed, r: live.train_last_stop_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                                  trigger=live.REPLAY))
+    empty = spark.createDataFrame([], "id string, lastupdate bigint, laststopid int")
+    return live.read_snapshot(spark, f"{root}/out", empty)
+
+
+def stream_most_delayed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_most_delayed",
+                      lambda feed, r: live.most_delayed_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                               trigger=live.REPLAY))
+    empty = spark.createDataFrame([], "id string, lastupdate bigint, delay double")
+    return live.read_snapshot(spark, f"{root}/out", empty).orderBy(F.col("delay").desc(), F.col("id").asc())
+
+
+def stream_recently_delayed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_recently_delayed",
+                      lambda feed, r: live.recently_delayed_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                                   trigger=live.REPLAY))
+    empty = spark.createDataFrame([], "id string, lastupdate bigint")
+    return live.read_snapshot(spark, f"{root}/out", empty).orderBy(F.col("lastupdate").desc(), F.col("id").asc())
+
+
+def stream_recently_delayed_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_recently_delayed_clock",
+                      lambda feed, r: live.recently_delayed_clock_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                                         trigger=live.REPLAY))
+    empty = spark.createDataFrame([], "id string, lastupdate bigint")
+    return live.read_snapshot(spark, f"{root}/out", empty).orderBy(F.col("lastupdate").desc(), F.col("id").asc())
+
+
+def stream_avg_current_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_avg_current_delay",
+                      lambda feed, r: live.avg_current_delay_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                                    trigger=live.REPLAY))
+    empty = fleet.avg_current_delay(spark.createDataFrame([], "id string, lastupdate bigint, delay double"))
+    return live.read_snapshot(spark, f"{root}/out", empty)
+
+
+def stream_avg_report_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_avg_report_interval",
+                      lambda feed, r: live.avg_report_interval_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                                      trigger=live.REPLAY))
+    empty = fleet.avg_report_interval(spark.createDataFrame([], "id string, lastupdate bigint"))
+    return live.read_snapshot(spark, f"{root}/out/result", empty)
+
+
+def vehicle_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "vehicle_state_upsert",
+                      lambda feed, r: live.vehicle_state_upsert_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                                       trigger=live.REPLAY))
+    return live.read_vehicle_state(spark, f"{root}/out")
+
+
+def stream_line_delay_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_line_delay_windows",
+                      lambda feed, r: live.line_delay_windows_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                                     trigger=live.REPLAY))
+    return live.read_line_delay_windows(spark, f"{root}/out")
+
+
+def stream_vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_vehicle_trips",
+                      lambda feed, r: live.vehicle_trips_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                                trigger=live.REPLAY))
+    return live.read_vehicle_trips(spark, f"{root}/out")
+
+
+# A replay ends when the stored feed does, so every vehicle then falls silent; a short
+# wall-clock threshold lets each raise its alert before the replay stops.
+REPLAY_SILENCE_MS = 2_000
+
+
+def stream_stale_vehicle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the feed through the silence watch and stop once every vehicle has gone quiet.
+
+    Wall-clock timeouts keep a stream scheduling batches, so the replay runs on a
+    short trigger and is stopped when no input has arrived for a few thresholds.
+    """
+    root = work_dir(spark, "stream_stale_vehicle_alerts", fresh=True)
+    q = live.stale_vehicle_alerts_stream(read_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint",
+                                         threshold_ms=REPLAY_SILENCE_MS, trigger={"processingTime": "1 second"})
+    _stop_when_quiet(q, quiet_s=3 * REPLAY_SILENCE_MS / 1000 + 2)
+    return live.read_stale_vehicle_alerts(spark, f"{root}/out")
+
+
+def _stop_when_quiet(q, quiet_s: float, limit_s: float = 3600.0) -> None:
+    """Stop ``q`` once its progress reports no input rows for ``quiet_s`` seconds."""
+    started = time.time()
+    last_input = None
+    seen = -1
+    while q.isActive and time.time() - started < limit_s:
+        time.sleep(0.5)
+        p = q.lastProgress
+        if p and p["batchId"] != seen:
+            seen = p["batchId"]
+            if p["numInputRows"] > 0 or last_input is None:
+                last_input = time.time()
+        if last_input is not None and time.time() - last_input > quiet_s:
+            break
+    q.stop()
+    if q.exception() is not None:
+        raise RuntimeError(f"stale vehicle alerts failed: {q.exception()}")
+
+
+def stream_report_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_report_landing",
+                      lambda feed, r: live.report_landing_stream(feed, f"{r}/reports", f"{r}/quarantine",
+                                                                 f"{r}/checkpoint", trigger=live.REPLAY))
+    return spark.read.parquet(f"{root}/reports")
+
+
+def stream_capture_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _replay(spark, tables_dir, "stream_capture_archive",
+                      lambda feed, r: live.capture_archive_stream(feed, f"{r}/archive", f"{r}/checkpoint",
+                                                                  trigger=live.REPLAY))
+    return capture_scan(read_capture_files(spark, f"{root}/archive")).select("value")

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse import storage
 from fleetpulse.functions.timecols import ms_to_date
 from fleetpulse.schema import ATTRIBUTE_FIELDS
 from fleetpulse.sources.capture import envelope_value, is_blank
@@ -48,13 +49,6 @@ def _same_row(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in cols])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p.suffix("/_SUCCESS")) or fs.exists(p) and len(fs.listStatus(p)) > 0)
-
-
 def append_new(new: DataFrame, path: str, key_cols: list[str], partition_by: str | None = None,
                prune_on: str | None = None) -> None:
     """Append the rows of ``new`` that are not yet in the Parquet table at ``path``.
@@ -63,7 +57,7 @@ def append_new(new: DataFrame, path: str, key_cols: list[str], partition_by: str
     partition column: only the existing partitions that the new rows touch are read.
     """
     spark = new.sparkSession
-    if _exists(spark, path):
+    if storage.has_files(spark, path):
         old = spark.read.parquet(path)
         if prune_on is not None:
             touched = [r[0] for r in new.select(prune_on).distinct().collect()]

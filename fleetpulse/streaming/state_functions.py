@@ -1,0 +1,78 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+They run in Python workers on the executors.  The module registers itself to be
+pickled by value, so the workers need not have this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+import time
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TRIP_OUTPUT = "id string, trip_start long, trip_end long, reports long, deleted boolean, version long"
+TRIP_STATE = "starts array<long>, ends array<long>, counts array<long>, version long"
+
+
+def merge_trips(starts, ends, counts, new_times, break_ms):
+    """Merge sorted new distinct times into trips (intervals with counts)."""
+    items = sorted([(s, e, c) for s, e, c in zip(starts, ends, counts)] + [(t, t, 1) for t in new_times])
+    merged: list[list[int]] = []
+    for s, e, c in items:
+        if merged and s - merged[-1][1] <= break_ms:
+            last = merged[-1]
+            last[1] = max(last[1], e)
+            last[2] += c
+        else:
+            merged.append([s, e, c])
+    return merged
+
+
+def trip_updater(break_ms: int):
+    def update(key, frames, state):
+        (vid,) = key
+        new_times = np.unique(np.concatenate([f["lastupdate"].to_numpy(dtype="int64") for f in frames]))
+        if state.exists:
+            starts, ends, counts, version = state.get
+            starts, ends, counts = list(starts), list(ends), list(counts)
+        else:
+            starts, ends, counts, version = [], [], [], 0
+        version += 1
+        old = {int(s): (int(e), int(c)) for s, e, c in zip(starts, ends, counts)}
+        merged = merge_trips(starts, ends, counts, [int(t) for t in new_times], break_ms)
+        state.update(([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged], version))
+        new = {m[0]: (m[1], m[2]) for m in merged}
+        rows = [(vid, s, e, c, False, version) for s, (e, c) in new.items() if old.get(s) != (e, c)]
+        rows += [(vid, s, e, c, True, version) for s, (e, c) in old.items() if s not in new]
+        if rows:
+            yield pd.DataFrame(rows, columns=["id", "trip_start", "trip_end", "reports", "deleted", "version"])
+
+    return update
+
+
+ALERT_OUTPUT = "id string, last_seen long, alerted_at timestamp, silent_ms long"
+ALERT_STATE = "last_seen long, arrived_ms long"
+
+
+def stale_watch(threshold_ms: int):
+    def watch(key, frames, state):
+        (vid,) = key
+        now_ms = int(time.time() * 1000)
+        if state.hasTimedOut:
+            last_seen, arrived_ms = state.get
+            state.remove()
+            yield pd.DataFrame([(vid, int(last_seen), pd.Timestamp(now_ms, unit="ms"), now_ms - int(arrived_ms))],
+                               columns=["id", "last_seen", "alerted_at", "silent_ms"])
+            return
+        newest = max(int(f["lastupdate"].max()) for f in frames if len(f))
+        if state.exists:
+            newest = max(newest, int(state.get[0]))
+        state.update((newest, now_ms))
+        state.setTimeoutDuration(threshold_ms)
+
+    return watch
