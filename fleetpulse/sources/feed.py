@@ -11,6 +11,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse import storage
 from fleetpulse.schema import FEED_SCHEMA
 from fleetpulse.sources.tables import table_path
 
@@ -22,10 +23,10 @@ def read_feed(spark: SparkSession, root: str, name: str = "feed_messages") -> Da
 
 def read_feed_stream(spark: SparkSession, root: str, name: str = "feed_messages",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay stored feed Parquet files under ``root`` as a stream.
+    """Stored feed Parquet files as a stream, oldest file first.
 
-    ``root`` may hold the single file ``<name>.parquet`` or a folder of Parquet files
-    (one per landed batch); files are taken oldest first.
+    ``root`` may hold the table as the single file ``<name>.parquet``, as a folder
+    ``<name>.parquet/``, or be itself a landing folder of Parquet files.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger is not None:
@@ -33,7 +34,9 @@ def read_feed_stream(spark: SparkSession, root: str, name: str = "feed_messages"
     single = table_path(root, name)
     if _is_file(spark, single):
         return reader.option("pathGlobFilter", posixpath.basename(single)).parquet(root)
-    return reader.parquet(single)
+    if storage.exists(spark, single):
+        return reader.parquet(single)
+    return reader.parquet(root)
 
 
 def read_raw_stream(spark: SparkSession, fmt: str = "text", path: str | None = None,

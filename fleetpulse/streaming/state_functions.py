@@ -62,7 +62,7 @@ ALERT_STATE = "last_seen long, arrived_ms long"
 def stale_watch(threshold_ms: int):
     def watch(key, frames, state):
         (vid,) = key
-        now_ms = int(time.time() * 1000)
+        now_ms = int(state.getCurrentProcessingTimeMs())
         if state.hasTimedOut:
             last_seen, arrived_ms = state.get
             state.remove()

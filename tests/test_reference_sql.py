@@ -10,6 +10,7 @@ from oracle import assert_same, duck, rows
 
 # Queries whose row order is part of the answer.
 ORDERED = {"most_delayed", "recently_delayed", "recently_delayed_as_of", "top_reporting_vehicles",
+           "stream_most_delayed", "stream_recently_delayed",
            "capture_most_delayed", "capture_recently_delayed"}
 
 NAMES = reference_sql_names()
