@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import is_active
-from fleetpulse.plans import fleet, history, landing, profiles, quality, stops
+from fleetpulse.plans import fleet, history, landing, models, profiles, quality, stops
 from fleetpulse.schema import STATE_FIELDS
 from fleetpulse.sources.archive import active_reports, flatten_archive, read_archive
 from fleetpulse.session import work_dir
@@ -447,3 +447,14 @@ def stream_capture_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
                       lambda feed, r: live.capture_archive_stream(feed, f"{r}/archive", f"{r}/checkpoint",
                                                                   trigger=live.REPLAY))
     return capture_scan(read_capture_files(spark, f"{root}/archive")).select("value")
+
+
+# ------------------------------------------------------------ learned estimates
+
+def delay_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.delay_forecast(_active(spark, tables_dir, ["id", "lastupdate", "delay", "lineid", "vtype"]))
+
+
+def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    hops = stops.stop_hops(_arrivals(spark, tables_dir)).where(F.col("travel_ms") <= stops.MAX_HOP_MS)
+    return models.travel_time_model(hops)

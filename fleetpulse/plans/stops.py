@@ -47,11 +47,14 @@ def line_headways(arrivals: DataFrame) -> DataFrame:
 
 
 def stop_hops(arrivals: DataFrame) -> DataFrame:
-    """Consecutive arrivals of one vehicle on the same known line: lineid, from_stop, to_stop, travel_ms."""
+    """Consecutive arrivals of one vehicle on the same known line.
+
+    Columns: lineid, from_stop, to_stop, travel_ms and arrived_at (the later arrival).
+    """
     seq = consecutive_arrivals(arrivals)
     return (seq.where(F.col("lineid").isNotNull() & (F.col("lineid") == F.col("prev_lineid")))
             .select("lineid", F.col("prev_laststopid").alias("from_stop"), F.col("laststopid").alias("to_stop"),
-                    (F.col("arrived_at") - F.col("prev_arrived_at")).alias("travel_ms")))
+                    (F.col("arrived_at") - F.col("prev_arrived_at")).alias("travel_ms"), "arrived_at"))
 
 
 def stop_travel_times(arrivals: DataFrame, max_hop_ms: int = MAX_HOP_MS) -> DataFrame:
