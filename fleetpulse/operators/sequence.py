@@ -22,7 +22,6 @@ _B = "_seq_bucket"
 _RN = "_seq_rn"
 _LAST = "_seq_last"
 _PREV = "_seq_prev"
-_NEED = "_seq_need"
 _MARK = "_seq_mark"
 
 
@@ -38,31 +37,42 @@ def _key_aliases(keys: Sequence[str]) -> list[str]:
     return [f"_seq_k{i}" for i in range(len(keys))]
 
 
-def _null_safe_on(keys: Sequence[str], aliases: Sequence[str]) -> Column:
+def _bucket_on(keys: Sequence[str], aliases: Sequence[str], null_safe: bool) -> Column:
+    """Join condition between rows and a per-bucket table whose keys were renamed.
+
+    With plain equality the rows' existing (key, bucket) partitioning satisfies the
+    join, so only the small per-bucket table moves; ``null_safe`` also matches null
+    keys, at the price of a shuffle of the rows.
+    """
     cond = F.col(_B) == F.col("_seq_rb")
     for k, a in zip(keys, aliases):
-        cond = cond & F.col(k).eqNullSafe(F.col(a))
+        cond = cond & (F.col(k).eqNullSafe(F.col(a)) if null_safe else F.col(k) == F.col(a))
     return cond
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
-                  time: str, bucket_ms: int = DEFAULT_BUCKET_MS, prefix: str = "prev_") -> DataFrame:
+                  time: str, bucket_ms: int = DEFAULT_BUCKET_MS, prefix: str = "prev_",
+                  null_keys: bool = False, distinct: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the preceding row.
 
     Rows of each key are ordered by ``order`` (ascending, nulls first), whose first
     column must be ``time`` (non-null, numeric).  The first row of a key gets nulls.
-    Keys may be null; null keys group together.
+    Set ``null_keys`` when a key column can be null (null keys then group together).
+    With ``distinct``, repeated rows are removed first, inside the same (key, bucket)
+    partitioning, which saves a separate shuffle for the deduplication.
     """
     order = list(order)
     carry = list(carry)
     prev_cols = [prefix + c for c in carry]
     x = df.withColumn(_B, _bucket(time, bucket_ms))
+    if distinct:
+        x = x.repartition(*keys, _B).distinct()
     w = Window.partitionBy(*keys, _B).orderBy(*_ordering(order))
     x = x.withColumn(_RN, F.row_number().over(w))
-    for c, p in zip(carry, prev_cols):
-        x = x.withColumn(p, F.lag(c).over(w))
+    for i, c in enumerate(carry):
+        x = x.withColumn(f"_seq_lag{i}", F.lag(c).over(w))
 
-    # Last row of every (key, bucket); it precedes the first row of the next bucket.
+    # Last row of every (key, bucket); it precedes the first row of the key's next bucket.
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                       *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])
     ends = df.withColumn(_B, _bucket(time, bucket_ms)).groupBy(*keys, _B).agg(F.max(packed).alias(_LAST))
@@ -71,16 +81,15 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     carry_in = (ends.select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)],
                             F.lead(_B).over(wb).alias("_seq_rb"), F.col(_LAST).alias(_PREV))
                 .where(F.col("_seq_rb").isNotNull()))
-
-    firsts = (x.where(F.col(_RN) == 1).drop(*prev_cols)
-              .join(carry_in, _null_safe_on(keys, aliases), "left")
-              .select(*df.columns, *[F.col(f"{_PREV}.c{i}").alias(p) for i, p in enumerate(prev_cols)]))
-    rest = x.where(F.col(_RN) > 1).select(*df.columns, *prev_cols)
-    return rest.unionByName(firsts)
+    joined = x.join(carry_in, _bucket_on(keys, aliases, null_keys), "left")
+    return joined.select(*df.columns, *[
+        F.when(F.col(_RN) == 1, F.col(f"{_PREV}.c{i}")).otherwise(F.col(f"_seq_lag{i}")).alias(p)
+        for i, p in enumerate(prev_cols)])
 
 
 def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], time: str,
-                 marker: str, out: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                 marker: str, out: str, bucket_ms: int = DEFAULT_BUCKET_MS,
+                 null_keys: bool = False) -> DataFrame:
     """Add ``out``: the value of ``marker`` on the latest row at or before this one
     (in ``order`` within the key) where ``marker`` is not null.
 
@@ -90,28 +99,19 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], time:
     x = df.withColumn(_B, _bucket(time, bucket_ms))
     w = (Window.partitionBy(*keys, _B).orderBy(*_ordering(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn(out, F.last(marker, ignorenulls=True).over(w))
+    x = x.withColumn("_seq_in", F.last(marker, ignorenulls=True).over(w))
 
-    aliases = _key_aliases(keys)
-    renamed = [F.col(k).alias(a) for k, a in zip(keys, aliases)]
-    # Last marker of every bucket that has one, and every bucket that needs a carry.
+    # Per (key, bucket): its last mark, if any; then per bucket the last mark of all earlier buckets.
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col(marker).alias("m"))
-    marks = (df.where(F.col(marker).isNotNull()).withColumn(_B, _bucket(time, bucket_ms))
-             .groupBy(*keys, _B).agg(F.max(packed).getField("m").alias(_MARK))
-             .select(*renamed, F.col(_B).alias("_seq_rb"), _MARK, F.lit(1).alias(_NEED)))
-    needs = (x.where(F.col(out).isNull()).select(*renamed, F.col(_B).alias("_seq_rb")).distinct()
-             .select("*", F.lit(None).cast(df.schema[marker].dataType).alias(_MARK), F.lit(0).alias(_NEED)))
-    wb = (Window.partitionBy(*aliases).orderBy("_seq_rb", _NEED)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry_in = (needs.unionByName(marks)
-                .withColumn(_PREV, F.last(_MARK, ignorenulls=True).over(wb))
-                .where(F.col(_NEED) == 0).drop(_MARK, _NEED))
-
-    filled = x.where(F.col(out).isNotNull()).select(*df.columns, out)
-    missing = (x.where(F.col(out).isNull()).drop(out)
-               .join(carry_in, _null_safe_on(keys, aliases), "left")
-               .select(*df.columns, F.col(_PREV).alias(out)))
-    return filled.unionByName(missing)
+    aliases = _key_aliases(keys)
+    per_bucket = (df.withColumn(_B, _bucket(time, bucket_ms)).groupBy(*keys, _B)
+                  .agg(F.max(F.when(F.col(marker).isNotNull(), packed)).getField("m").alias(_MARK)))
+    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = per_bucket.select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)],
+                                 F.col(_B).alias("_seq_rb"),
+                                 F.last(_MARK, ignorenulls=True).over(wb).alias(_PREV))
+    joined = x.join(carry_in, _bucket_on(keys, aliases, null_keys), "left")
+    return joined.select(*df.columns, F.coalesce(F.col("_seq_in"), F.col(_PREV)).alias(out))
 
 
 def newest_two(df: DataFrame, key: str, time: str, newest: str = "newest",
@@ -129,7 +129,7 @@ def newest_two(df: DataFrame, key: str, time: str, newest: str = "newest",
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
-                       bucket_size: int) -> DataFrame:
+                       bucket_size: int, null_keys: bool = False) -> DataFrame:
     """Add ``out``: the largest ``value`` on rows of the same key strictly before this row in ``order``.
 
     ``order`` is a unique, numeric sequence (such as an arrival number); rows are
@@ -145,5 +145,5 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: st
     carry = (df.withColumn(_B, _bucket(order, bucket_size)).groupBy(*keys, _B).agg(F.max(value).alias("_seq_bm"))
              .select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)], F.col(_B).alias("_seq_rb"), "_seq_bm")
              .withColumn("_seq_carry", F.max("_seq_bm").over(wb)).drop("_seq_bm"))
-    return (x.join(carry, _null_safe_on(keys, aliases), "left")
+    return (x.join(carry, _bucket_on(keys, aliases, null_keys), "left")
             .select(*df.columns, F.greatest("_seq_in", "_seq_carry").alias(out)))

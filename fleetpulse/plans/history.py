@@ -34,7 +34,8 @@ def distinct_times(active: DataFrame) -> DataFrame:
 
 def report_gaps(active: DataFrame) -> DataFrame:
     """Every gap between consecutive distinct report times of a vehicle: id, lastupdate, gap_ms."""
-    seq = with_previous(distinct_times(active), ["id"], ["lastupdate"], ["lastupdate"], "lastupdate")
+    seq = with_previous(active.select("id", "lastupdate"), ["id"], ["lastupdate"], ["lastupdate"], "lastupdate",
+                        distinct=True)
     return seq.where(F.col("prev_lastupdate").isNotNull()).select(
         "id", "lastupdate", (F.col("lastupdate") - F.col("prev_lastupdate")).alias("gap_ms"))
 
@@ -110,9 +111,8 @@ def inactive_transitions(reports: DataFrame) -> DataFrame:
     """
     states = (reports.where(F.col("id").isNotNull() & F.col("lastupdate").isNotNull()
                             & F.col("isinactive").isin(ACTIVE_FLAG, INACTIVE_FLAG))
-              .select("id", "lastupdate", (F.col("isinactive") == INACTIVE_FLAG).cast("int").alias("state"))
-              .distinct())
-    seq = with_previous(states, ["id"], ["lastupdate", "state"], ["lastupdate", "state"], "lastupdate")
+              .select("id", "lastupdate", (F.col("isinactive") == INACTIVE_FLAG).cast("int").alias("state")))
+    seq = with_previous(states, ["id"], ["lastupdate", "state"], ["lastupdate", "state"], "lastupdate", distinct=True)
     return seq.where((F.col("state") == 1) & (F.col("prev_state") == 0)).select(
         "id", F.col("prev_lastupdate").alias("last_active"), F.col("lastupdate").alias("first_inactive"))
 
@@ -120,8 +120,8 @@ def inactive_transitions(reports: DataFrame) -> DataFrame:
 def course_assignments(active: DataFrame) -> DataFrame:
     """Periods in which a vehicle served one (line, course): maximal runs of equal pairs."""
     order = ["lastupdate", "lineid", "course"]
-    triples = active.select(*order, "id").distinct()
-    seq = with_previous(triples, ["id"], order, ["lastupdate", "lineid", "course"], "lastupdate")
+    triples = active.select(*order, "id")
+    seq = with_previous(triples, ["id"], order, ["lastupdate", "lineid", "course"], "lastupdate", distinct=True)
     changed = (F.col("prev_lastupdate").isNull() | ~F.col("lineid").eqNullSafe(F.col("prev_lineid"))
                | ~F.col("course").eqNullSafe(F.col("prev_course")))
     marked = seq.withColumn("_start", F.when(changed, F.struct(*[F.col(c).alias(c) for c in order])))
@@ -135,9 +135,8 @@ def course_assignments(active: DataFrame) -> DataFrame:
 def vehicle_distance_travelled(active: DataFrame) -> DataFrame:
     """Per vehicle: number of distinct positions and great-circle distance along them (km)."""
     order = ["lastupdate", "lat", "lng"]
-    points = (active.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-              .select("id", *order).distinct())
-    seq = with_previous(points, ["id"], order, ["lat", "lng"], "lastupdate")
+    points = active.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("id", *order)
+    seq = with_previous(points, ["id"], order, ["lat", "lng"], "lastupdate", distinct=True)
     step = haversine_km(F.col("prev_lat"), F.col("prev_lng"), F.col("lat"), F.col("lng"))
     return seq.groupBy("id").agg(F.count(F.lit(1)).alias("points"),
                                  F.coalesce(F.sum(step), F.lit(0.0)).alias("distance_km"))

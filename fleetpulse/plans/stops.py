@@ -23,8 +23,8 @@ _ARRIVAL_ORDER = ["arrived_at", "laststopid", "lineid"]
 def stop_arrivals(active: DataFrame) -> DataFrame:
     """One row per arrival: id, arrived_at, laststopid, lineid."""
     order = ["lastupdate", "laststopid", "lineid"]
-    triples = active.where(F.col("laststopid").isNotNull()).select("id", *order).distinct()
-    seq = with_previous(triples, ["id"], order, ["laststopid"], "lastupdate")
+    triples = active.where(F.col("laststopid").isNotNull()).select("id", *order)
+    seq = with_previous(triples, ["id"], order, ["laststopid"], "lastupdate", distinct=True)
     return (seq.where(F.col("prev_laststopid").isNull() | (F.col("laststopid") != F.col("prev_laststopid")))
             .select("id", F.col("lastupdate").alias("arrived_at"), "laststopid", "lineid"))
 

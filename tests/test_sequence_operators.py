@@ -37,7 +37,7 @@ def test_with_previous_matches_sort(spark, bucket):
     rows = _rows(bucket)
     df = spark.createDataFrame(rows, "i long, k string, t long, v int")
     got = {r["i"]: (r["prev_t"], r["prev_i"]) for r in
-           with_previous(df, ["k"], ["t", "i"], ["t", "i"], "t", bucket_ms=bucket).collect()}
+           with_previous(df, ["k"], ["t", "i"], ["t", "i"], "t", bucket_ms=bucket, null_keys=True).collect()}
     want = {}
     for key_rows in _by_key(rows).values():
         prev = (None, None)
@@ -52,7 +52,7 @@ def test_fill_forward_matches_sort(spark, bucket):
     rows = _rows(100 + bucket)
     df = spark.createDataFrame(rows, "i long, k string, t long, v int")
     marked = df.withColumn("m", F.when(F.col("v") == 1, F.col("i")))
-    got = {r["i"]: r["run"] for r in fill_forward(marked, ["k"], ["t", "i"], "t", "m", "run", bucket_ms=bucket).collect()}
+    got = {r["i"]: r["run"] for r in fill_forward(marked, ["k"], ["t", "i"], "t", "m", "run", bucket_ms=bucket, null_keys=True).collect()}
     want = {}
     for key_rows in _by_key(rows).values():
         last = None
@@ -67,7 +67,7 @@ def test_fill_forward_matches_sort(spark, bucket):
 def test_running_max_before_matches_scan(spark, bucket):
     rows = _rows(200 + bucket)
     df = spark.createDataFrame(rows, "i long, k string, t long, v int")
-    got = {r["i"]: r["mx"] for r in running_max_before(df, ["k"], "i", "t", "mx", bucket).collect()}
+    got = {r["i"]: r["mx"] for r in running_max_before(df, ["k"], "i", "t", "mx", bucket, null_keys=True).collect()}
     want = {}
     for key_rows in _by_key(rows).values():
         best = None
@@ -88,3 +88,12 @@ def test_newest_two_distinct(spark):
         ts = sorted({r[2] for r in key_rows}, reverse=True)
         want[key] = (ts[0], ts[1] if len(ts) > 1 else None)
     assert got == want
+
+
+@pytest.mark.parametrize("bucket", [3, 10_000])
+def test_non_null_keys_path_matches(spark, bucket):
+    rows = [r for r in _rows(300 + bucket) if r[1] is not None]
+    df = spark.createDataFrame(rows, "i long, k string, t long, v int")
+    a = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["t"], "t", bucket_ms=bucket).collect()}
+    b = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["t"], "t", bucket_ms=bucket, null_keys=True).collect()}
+    assert a == b
