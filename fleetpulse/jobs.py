@@ -458,3 +458,7 @@ def delay_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     hops = stops.stop_hops(_arrivals(spark, tables_dir)).where(F.col("travel_ms") <= stops.MAX_HOP_MS)
     return models.travel_time_model(hops)
+
+
+def delay_growth_by_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stops.delay_growth_by_stop(_active(spark, tables_dir, ["id", "lastupdate", "laststopid", "lineid", "delay"]))

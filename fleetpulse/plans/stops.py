@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.graph import connected_components, hop_distances
+from fleetpulse.operators.latest import latest_by
 from fleetpulse.operators.sequence import with_previous
 
 # Longest time between two arrivals that still counts as one hop, in ms (30 minutes).
@@ -87,3 +88,27 @@ def stop_hop_distances(arrivals: DataFrame) -> DataFrame:
     """Fewest directed hops from the busiest stop to every stop reachable from it."""
     dist = hop_distances(stop_links(arrivals), busiest_stop(arrivals))
     return dist.select(F.col("v").cast("int").alias("stopid"), F.col("hops").cast("int").alias("hops"))
+
+
+def delay_growth_by_stop(active: DataFrame, max_hop_ms: int = MAX_HOP_MS) -> DataFrame:
+    """Where delay builds up: per (line, from_stop, to_stop), the change of reported delay
+    between consecutive arrivals of one vehicle on that line.
+
+    An arrival carries the delay of its report (largest delay among reports at the
+    same time and stop).  Hops longer than ``max_hop_ms`` or with an unknown delay at
+    either end are left out.  Columns: lineid, from_stop, to_stop, hops,
+    avg_delay_change, growing_share (share of hops whose delay grew).
+    """
+    order = ["lastupdate", "laststopid", "lineid"]
+    triples = latest_by(active.where(F.col("laststopid").isNotNull()), ["id", *order], [], ["delay"])
+    seq = with_previous(triples, ["id"], order, ["laststopid"], "lastupdate")
+    arrivals = (seq.where(F.col("prev_laststopid").isNull() | (F.col("laststopid") != F.col("prev_laststopid")))
+                .select("id", F.col("lastupdate").alias("arrived_at"), "laststopid", "lineid", "delay"))
+    hops = with_previous(arrivals, ["id"], _ARRIVAL_ORDER, [*_ARRIVAL_ORDER, "delay"], "arrived_at")
+    change = F.col("delay") - F.col("prev_delay")
+    kept = hops.where(F.col("lineid").isNotNull() & (F.col("lineid") == F.col("prev_lineid"))
+                      & (F.col("arrived_at") - F.col("prev_arrived_at") <= max_hop_ms) & change.isNotNull())
+    return kept.groupBy("lineid", F.col("prev_laststopid").alias("from_stop"),
+                        F.col("laststopid").alias("to_stop")).agg(
+        F.count(F.lit(1)).alias("hops"), F.avg(change).alias("avg_delay_change"),
+        (F.count(F.when(change > 0, 1)) / F.count(F.lit(1))).alias("growing_share"))
