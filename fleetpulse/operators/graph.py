@@ -62,6 +62,7 @@ def hop_distances(edges: DataFrame, source: DataFrame) -> DataFrame:
                .join(reached.select("v"), "v", "left_anti").checkpoint())
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt.select("v", F.lit(h).alias("hops"))).checkpoint()
+        # Every frontier is checkpointed, so the union of them keeps a shallow lineage.
+        reached = reached.unionByName(nxt.select("v", F.lit(h).alias("hops")))
         frontier = nxt
     return reached

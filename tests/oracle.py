@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with DuckDB's answer to reference SQL over the same tables."""
+"""Compare a Spark DataFrame with DuckDB's answer to expected-result SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The six documented examples of the original application, plus edge cases.
+"""Worked examples of the six fleet questions, plus edge cases.
 
 All rows below are made up for the tests (small hand-written reports); only the
 columns a query reads are filled.
