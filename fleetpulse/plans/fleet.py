@@ -37,8 +37,17 @@ def data_now(df: DataFrame, time: str = "lastupdate") -> Column:
     return df.agg(F.max(time)).scalar()
 
 
-def _anchor(df: DataFrame, as_of: int | None, time: str = "lastupdate") -> Column:
-    return F.lit(as_of).cast("bigint") if as_of is not None else data_now(df, time)
+def clock_now() -> Column:
+    """The wall clock as epoch milliseconds, fixed once per query execution."""
+    return F.unix_millis(F.current_timestamp())
+
+
+def _anchor(df: DataFrame, as_of: int | Column | None, time: str = "lastupdate") -> Column:
+    """"Now" for a horizon: the data's newest time, a fixed epoch-ms value, or a column
+    such as ``clock_now()``."""
+    if as_of is None:
+        return data_now(df, time)
+    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("bigint")
 
 
 # ---------------------------------------------------------------- per-vehicle states
@@ -88,7 +97,7 @@ def recently_delayed_of(state: DataFrame, anchor: Column, horizon_ms: int = HORI
 
 
 def recently_delayed(active: DataFrame, horizon_ms: int = HORIZON_MS, k: int = 5,
-                     as_of: int | None = None) -> DataFrame:
+                     as_of: int | Column | None = None) -> DataFrame:
     """The ``k`` vehicles most recently reported delayed within the horizon before now.
 
     A vehicle has a delayed report inside the horizon exactly when its newest delayed
@@ -96,8 +105,7 @@ def recently_delayed(active: DataFrame, horizon_ms: int = HORIZON_MS, k: int = 5
     suffices.
     """
     state = delay_recency(active)
-    anchor = F.lit(as_of).cast("bigint") if as_of is not None else data_now(state, "last_seen")
-    return recently_delayed_of(state, anchor, horizon_ms, k)
+    return recently_delayed_of(state, _anchor(state, as_of, "last_seen"), horizon_ms, k)
 
 
 def avg_current_delay_of(state: DataFrame, anchor: Column, horizon_ms: int = HORIZON_MS) -> DataFrame:
@@ -107,7 +115,7 @@ def avg_current_delay_of(state: DataFrame, anchor: Column, horizon_ms: int = HOR
 
 
 def avg_current_delay(active: DataFrame, horizon_ms: int = HORIZON_MS,
-                      as_of: int | None = None) -> DataFrame:
+                      as_of: int | Column | None = None) -> DataFrame:
     """One row: mean current delay over vehicles seen in the horizon, each counted once.
 
     A vehicle's newest report inside the horizon is its newest report overall whenever

@@ -60,6 +60,18 @@ def active_stream(feed: DataFrame, fields: list[str], keep: tuple[str, ...] = ()
     return decoded_stream(feed, need, keep).where(is_active()).select(*keep, *fields)
 
 
+def console_sink(result: DataFrame, output_mode: str, checkpoint: str, trigger: dict = LIVE,
+                 rows: int = 1000, name: str | None = None) -> StreamingQuery:
+    """Print a result stream on every trigger: untruncated, up to ``rows`` rows per batch.
+
+    For watching a job by eye; durable results go through the file, snapshot and
+    changelog sinks.
+    """
+    writer = (result.writeStream.format("console").outputMode(output_mode)
+              .option("truncate", False).option("numRows", rows))
+    return _start(writer, checkpoint, trigger, name)
+
+
 def _start(writer, checkpoint: str, trigger: dict, name: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
@@ -214,13 +226,20 @@ def read_snapshot(spark: SparkSession, out: str, empty: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed tables (changelogs)
 
+STATE_FIELDS = ["delay", "laststopid", "lineid", "bearing", "lat", "lng"]
+
+
+def _fold_vehicle_state(log: DataFrame) -> DataFrame:
+    return latest_by(log, ["id"], ["lastupdate", "msg_id"], [*STATE_FIELDS, "batch_id"]).select(*log.columns)
+
+
 def vehicle_state_upsert_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict = LIVE,
-                                name: str | None = None) -> StreamingQuery:
+                                name: str | None = None, compact_every: int = 100) -> StreamingQuery:
     """Keep each vehicle's newest active report (ties: largest msg_id); changed vehicles per batch."""
-    fields = ["delay", "laststopid", "lineid", "bearing", "lat", "lng"]
-    rows = active_stream(feed, ["id", "lastupdate", *fields], keep=("msg_id",))
-    state = latest_by(rows, ["id"], ["lastupdate", "msg_id"], fields)
-    writer = state.writeStream.outputMode("update").foreachBatch(ChangelogWriter(out))
+    rows = active_stream(feed, ["id", "lastupdate", *STATE_FIELDS], keep=("msg_id",))
+    state = latest_by(rows, ["id"], ["lastupdate", "msg_id"], STATE_FIELDS)
+    sink = ChangelogWriter(out, _fold_vehicle_state, compact_every)
+    writer = state.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, trigger, name)
 
 
@@ -229,13 +248,20 @@ def read_vehicle_state(spark: SparkSession, out: str) -> DataFrame:
     empty = spark.createDataFrame([], "id string, lastupdate bigint, msg_id bigint, delay double, "
                                       "laststopid int, lineid int, bearing double, lat double, lng double")
     log = read_changelog(spark, out, empty)
-    fields = ["delay", "laststopid", "lineid", "bearing", "lat", "lng"]
-    return latest_by(log, ["id"], ["lastupdate", "msg_id"], fields).select(
-        "id", "msg_id", "lastupdate", *fields)
+    return latest_by(log, ["id"], ["lastupdate", "msg_id"], STATE_FIELDS).select(
+        "id", "msg_id", "lastupdate", *STATE_FIELDS)
+
+
+_WINDOW_VALUES = ["reports", "vehicles", "delay_sum", "delay_n"]
+
+
+def _fold_line_windows(log: DataFrame) -> DataFrame:
+    return latest_by(log, ["_ws", "lineid"], ["batch_id"], _WINDOW_VALUES).select(*log.columns)
 
 
 def line_delay_windows_stream(feed: DataFrame, out: str, checkpoint: str, width_ms: int = LINE_WINDOW_MS,
-                              trigger: dict = LIVE, name: str | None = None) -> StreamingQuery:
+                              trigger: dict = LIVE, name: str | None = None,
+                              compact_every: int = 100) -> StreamingQuery:
     """Per (report-time window, line): distinct reports, distinct vehicles and delay sums.
 
     Two deduplications feed one aggregate: distinct reports count as reports and
@@ -250,7 +276,8 @@ def line_delay_windows_stream(feed: DataFrame, out: str, checkpoint: str, width_
     state = counted.unionByName(vehicles).groupBy("_ws", "lineid").agg(
         F.sum("_r").alias("reports"), F.sum("_v").alias("vehicles"),
         F.sum("delay").alias("delay_sum"), F.count("delay").alias("delay_n"))
-    writer = state.writeStream.outputMode("update").foreachBatch(ChangelogWriter(out))
+    sink = ChangelogWriter(out, _fold_line_windows, compact_every)
+    writer = state.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, trigger, name)
 
 
@@ -259,15 +286,20 @@ def read_line_delay_windows(spark: SparkSession, out: str) -> DataFrame:
     empty = spark.createDataFrame([], "_ws bigint, lineid int, reports bigint, vehicles bigint, "
                                       "delay_sum double, delay_n bigint")
     log = read_changelog(spark, out, empty)
-    cur = latest_by(log, ["_ws", "lineid"], ["batch_id"], ["reports", "vehicles", "delay_sum", "delay_n"])
+    cur = latest_by(log, ["_ws", "lineid"], ["batch_id"], _WINDOW_VALUES)
     return cur.select(ms_to_timestamp("_ws").alias("window_start"), "lineid",
                       F.col("reports").cast("bigint").alias("reports"),
                       F.col("vehicles").cast("bigint").alias("vehicles"),
                       F.when(F.col("delay_n") > 0, F.col("delay_sum") / F.col("delay_n")).alias("avg_delay"))
 
 
+def _fold_trips(log: DataFrame) -> DataFrame:
+    cur = latest_by(log, ["id", "trip_start"], ["version"], ["trip_end", "reports", "deleted", "batch_id"])
+    return cur.where(~F.col("deleted")).select(*log.columns)
+
+
 def vehicle_trips_stream(feed: DataFrame, out: str, checkpoint: str, break_ms: int = TRIP_BREAK_MS,
-                         trigger: dict = LIVE, name: str | None = None) -> StreamingQuery:
+                         trigger: dict = LIVE, name: str | None = None, compact_every: int = 100) -> StreamingQuery:
     """Split each vehicle's distinct active report times into trips at silences above ``break_ms``.
 
     Per vehicle the state holds its trips (start, end, count).  Each batch's new
@@ -277,7 +309,7 @@ def vehicle_trips_stream(feed: DataFrame, out: str, checkpoint: str, break_ms: i
     times = active_stream(feed, ["id", "lastupdate"]).dropDuplicates(["id", "lastupdate"])
     trips = times.groupBy("id").applyInPandasWithState(
         trip_updater(break_ms), TRIP_OUTPUT, TRIP_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = trips.writeStream.outputMode("update").foreachBatch(ChangelogWriter(out))
+    writer = trips.writeStream.outputMode("update").foreachBatch(ChangelogWriter(out, _fold_trips, compact_every))
     return _start(writer, checkpoint, trigger, name)
 
 

@@ -60,24 +60,54 @@ def read_latest_snapshot(spark: SparkSession, path: str, empty: DataFrame) -> Da
     return spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{i}")
 
 
+BASE_DIR = "_base"
+BASE_PREFIX = "base="
+
+
 class ChangelogWriter:
     """``foreachBatch`` callback that appends a micro-batch's changed rows as ``batch_id=N``.
 
     Writing batch N overwrites only its own folder, so a retried batch leaves the
-    log unchanged.  Readers fold the log into the current table.
+    log unchanged.  Readers fold the log into the current table.  With ``fold``, every
+    ``compact_every`` batches the current table is also written as ``_base/base=N``
+    (rows keep their ``batch_id``), so readers only read the newest base and the
+    batches after it; a retried batch rewrites the same base.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, fold: Callable[[DataFrame], DataFrame] | None = None,
+                 compact_every: int = 100):
         self.path = path.rstrip("/")
+        self.fold = fold
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/{CHANGELOG_PREFIX}{batch_id}")
+        if self.fold is not None and (batch_id + 1) % self.compact_every == 0:
+            spark = batch.sparkSession
+            current = read_changelog(spark, self.path, batch.limit(0), upto=batch_id)
+            self.fold(current).write.mode("overwrite").parquet(f"{self.path}/{BASE_DIR}/{BASE_PREFIX}{batch_id}")
 
 
-def read_changelog(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    """All committed changelog rows with their ``batch_id``, or ``empty`` plus a null batch_id."""
-    ids = storage.numbered_dirs(spark, path.rstrip("/"), CHANGELOG_PREFIX)
-    if not ids:
+def read_changelog(spark: SparkSession, path: str, empty: DataFrame, upto: int | None = None) -> DataFrame:
+    """Committed changelog rows with their ``batch_id``: the newest base and the batches after it.
+
+    ``empty`` gives the row schema when nothing is committed yet; ``upto`` ignores
+    batches after it.
+    """
+    root = path.rstrip("/")
+    bases = [b for b in storage.numbered_dirs(spark, f"{root}/{BASE_DIR}", BASE_PREFIX) if upto is None or b <= upto]
+    base = bases[-1] if bases else None
+    ids = [i for i in storage.numbered_dirs(spark, root, CHANGELOG_PREFIX)
+           if (base is None or i > base) and (upto is None or i <= upto)]
+    parts = []
+    if base is not None:
+        parts.append(spark.read.parquet(f"{root}/{BASE_DIR}/{BASE_PREFIX}{base}"))
+    if ids:
+        parts.append(spark.read.option("basePath", root).parquet(
+            *[f"{root}/{CHANGELOG_PREFIX}{i}" for i in ids]).withColumn("batch_id", F.col("batch_id").cast("int")))
+    if not parts:
         return empty.withColumn("batch_id", F.lit(None).cast("int"))
-    paths = [f"{path.rstrip('/')}/{CHANGELOG_PREFIX}{i}" for i in ids]
-    return spark.read.option("basePath", path).parquet(*paths)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

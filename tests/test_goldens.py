@@ -153,3 +153,10 @@ def test_report_interval_choice(spark):
 def test_single_report_vehicle_keeps_its_place(spark):
     rows = [("solo", "false", T + 50), ("a", "false", T), ("a", "false", T + 10), ("a", "false", T + 10)]
     assert fleet.avg_report_interval(active(spark, rows)).collect()[0][0] == pytest.approx(10.0)
+
+
+def test_clock_anchor(spark):
+    # Reports from 2023 are far outside a three-minute horizon before today's clock.
+    df = active(spark, _delays([("a", "false", T, 5.0)]))
+    assert fleet.recently_delayed(df, as_of=fleet.clock_now()).collect() == []
+    assert fleet.recently_delayed(df, as_of=T + 1).collect()[0]["id"] == "a"

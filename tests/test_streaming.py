@@ -77,7 +77,7 @@ def test_report_interval_follows_every_batch(spark, data_root, scratch):
 
 
 def test_vehicle_state_upsert_follows_every_batch(spark, data_root, scratch):
-    start = lambda s, o, c: live.vehicle_state_upsert_stream(s, o, c, trigger=live.REPLAY)
+    start = lambda s, o, c: live.vehicle_state_upsert_stream(s, o, c, trigger=live.REPLAY, compact_every=2)
     fields = ["delay", "laststopid", "lineid", "bearing", "lat", "lng"]
     for feed, out in _steps(spark, data_root, scratch, start):
         decoded = quality.decode_reports(feed).where(is_active())
@@ -86,7 +86,7 @@ def test_vehicle_state_upsert_follows_every_batch(spark, data_root, scratch):
 
 
 def test_vehicle_trips_follow_every_batch(spark, data_root, scratch):
-    start = lambda s, o, c: live.vehicle_trips_stream(s, o, c, trigger=live.REPLAY)
+    start = lambda s, o, c: live.vehicle_trips_stream(s, o, c, trigger=live.REPLAY, compact_every=2)
     for feed, out in _steps(spark, data_root, scratch, start):
         want = history.vehicle_trips(_active(feed, ["id", "lastupdate", "laststopid"])).select(
             "id", "trip_start", "trip_end", "reports")
@@ -94,7 +94,7 @@ def test_vehicle_trips_follow_every_batch(spark, data_root, scratch):
 
 
 def test_line_delay_windows_follow_every_batch(spark, data_root, scratch):
-    start = lambda s, o, c: live.line_delay_windows_stream(s, o, c, trigger=live.REPLAY)
+    start = lambda s, o, c: live.line_delay_windows_stream(s, o, c, trigger=live.REPLAY, compact_every=3)
     for feed, out in _steps(spark, data_root, scratch, start):
         reports = _active(feed, ATTRIBUTE_FIELDS).distinct()
         want = (reports.withColumn("window_start", F.timestamp_millis(F.col("lastupdate") - F.pmod("lastupdate", F.lit(600000))))
