@@ -57,16 +57,24 @@ def append_new(new: DataFrame, path: str, key_cols: list[str], partition_by: str
     partition column: only the existing partitions that the new rows touch are read.
     """
     spark = new.sparkSession
+    cached = None
     if storage.has_files(spark, path):
         old = spark.read.parquet(path)
         if prune_on is not None:
-            touched = [r[0] for r in new.select(prune_on).distinct().collect()]
+            # The new rows are read twice (touched partitions, then the anti-join); keep them.
+            cached = new.persist()
+            touched = [r[0] for r in cached.select(prune_on).distinct().collect()]
             old = old.where(F.col(prune_on).isin(touched))
+            new = cached
         new = new.alias("n").join(old.alias("o"), _same_row(key_cols), "left_anti")
     writer = new.write.mode("append")
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    try:
+        writer.parquet(path)
+    finally:
+        if cached is not None:
+            cached.unpersist()
 
 
 def land_capture(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
