@@ -16,7 +16,7 @@ from fleetpulse.functions.timecols import (
     floor_ms,
     ms_to_date,
     ms_to_timestamp,
-    parse_epoch_ms,
+    variant_epoch_ms,
 )
 from fleetpulse.functions.geo import haversine_km
 
@@ -30,6 +30,6 @@ __all__ = [
     "floor_ms",
     "ms_to_date",
     "ms_to_timestamp",
-    "parse_epoch_ms",
+    "variant_epoch_ms",
     "haversine_km",
 ]

@@ -18,13 +18,15 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_epoch_ms(text: Column | str) -> Column:
-    """Epoch milliseconds from the text of a JSON number or a quoted digit string.
+def variant_epoch_ms(v: Column) -> Column:
+    """Epoch milliseconds from a parsed JSON value: a JSON integer, or a string of digits.
 
-    Anything that is not a plain integer (empty, words, fractions, overflow) is null.
+    Any other JSON type (fraction, boolean, object, null) or an out-of-range value is null.
     """
-    t = _c(text)
-    return F.when(t.rlike(r"^-?[0-9]{1,19}$"), t.try_cast("bigint"))
+    kind = F.schema_of_variant(v)
+    text = F.try_variant_get(v, "$", "string")
+    return (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
+            .when((kind == "STRING") & text.rlike(r"^[0-9]{1,19}$"), text.try_cast("bigint")))
 
 
 def epoch_ms(ts: Column | str) -> Column:

@@ -15,7 +15,7 @@ from fleetpulse.operators.sequence import running_max_before
 from fleetpulse.operators.topk import top_k
 from fleetpulse.schema import ATTRIBUTE_FIELDS
 from fleetpulse.sources.capture import is_blank
-from fleetpulse.sources.decode import decode_payload, message_problem, report_columns
+from fleetpulse.sources.decode import attribute, decode_payload, message_problem, report_columns
 
 # Arrival-number range that forms one bucket when ordering a vehicle's messages.
 MSG_BUCKET = 100_000
@@ -75,7 +75,7 @@ def feed_quality_hourly(feed: DataFrame) -> DataFrame:
         F.count(F.when(is_blank("value"), 1)).alias("empty"),
         F.count(F.when(reason == "not_json", 1)).alias("not_json"),
         F.count(F.when(usable, 1)).alias("usable"),
-        F.count(F.when(usable & (attrs.getField("isinactive") == ACTIVE_FLAG), 1)).alias("active"))
+        F.count(F.when(usable & (attribute(attrs, "isinactive") == ACTIVE_FLAG), 1)).alias("active"))
     per_text_hour = feed.groupBy("value", hour).agg(F.count(F.lit(1)).alias("n"), F.min("msg_id").alias("first"))
     first_ever = F.min("first").over(Window.partitionBy("value"))
     repeats = (per_text_hour.withColumn("_r", F.col("n") - F.when(F.col("first") == first_ever, 1).otherwise(0))

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 # Attribute fields of a report in their declared order, with their types.
@@ -49,10 +50,13 @@ GEOMETRY_SCHEMA = StructType(
 
 ATTRIBUTES_SCHEMA = StructType([StructField(n, t) for n, t in ATTRIBUTE_TYPES])
 
-# The payload as it is parsed from JSON text.  lastupdate is read as text so that
-# both a JSON number and a quoted digit string survive; it is converted afterwards.
+# Fields parsed as VARIANT, which keeps the JSON type of the value: text fields must
+# be JSON strings, and lastupdate may be a JSON integer or a quoted digit string.
+VARIANT_FIELDS = frozenset(n for n, t in ATTRIBUTE_TYPES if isinstance(t, StringType)) | {"lastupdate"}
+
+# The payload as it is parsed from JSON text.
 WIRE_ATTRIBUTES_SCHEMA = StructType(
-    [StructField(n, StringType() if n == "lastupdate" else t) for n, t in ATTRIBUTE_TYPES]
+    [StructField(n, VariantType() if n in VARIANT_FIELDS else t) for n, t in ATTRIBUTE_TYPES]
 )
 
 WIRE_PAYLOAD_SCHEMA = StructType(
@@ -82,4 +86,5 @@ FEED_SCHEMA = StructType(
 )
 
 # Capture envelope: each line of a capture file is {"value": "<escaped report>"}.
-CAPTURE_ENVELOPE_SCHEMA = StructType([StructField("value", StringType())])
+# The member is parsed as VARIANT so that only a JSON string counts.
+CAPTURE_ENVELOPE_SCHEMA = StructType([StructField("value", VariantType())])

@@ -39,10 +39,12 @@ def is_blank(line: Column | str) -> Column:
 def envelope_value(line: Column | str) -> Column:
     """The inner message text of a capture line, with JSON escapes resolved.
 
-    Null when the line is not one complete JSON object or has no ``value`` member.
+    Null when the line is not one complete JSON object, has no ``value`` member, or
+    that member is not a JSON string.
     """
     c = F.col(line) if isinstance(line, str) else line
-    return F.from_json(c, CAPTURE_ENVELOPE_SCHEMA).getField("value")
+    v = F.from_json(c, CAPTURE_ENVELOPE_SCHEMA).getField("value")
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def capture_scan(lines: DataFrame, line: str = "line", file_col: str = "capture_file") -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import is_active
-from fleetpulse.functions.timecols import parse_epoch_ms
-from fleetpulse.schema import ATTRIBUTE_FIELDS, WIRE_PAYLOAD_SCHEMA
+from fleetpulse.functions.timecols import variant_epoch_ms
+from fleetpulse.schema import ATTRIBUTE_FIELDS, VARIANT_FIELDS, WIRE_PAYLOAD_SCHEMA
 
 _PAYLOAD = "_payload"
 
@@ -31,14 +31,24 @@ def decode_payload(text: Column | str) -> Column:
     return F.from_json(t, WIRE_PAYLOAD_SCHEMA)
 
 
+def json_string(v: Column) -> Column:
+    """The text of a parsed JSON value when it is a JSON string; null for any other type."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def attribute(attrs: Column, name: str) -> Column:
+    """One typed attribute field of a parsed ``attributes`` struct."""
+    c = attrs.getField(name)
+    if name == "lastupdate":
+        return variant_epoch_ms(c)
+    return json_string(c) if name in VARIANT_FIELDS else c
+
+
 def report_columns(payload: str = _PAYLOAD, fields: list[str] | None = None) -> list[Column]:
     """Flat, typed attribute columns of a parsed payload struct column."""
     fields = ATTRIBUTE_FIELDS if fields is None else fields
-    cols = []
-    for f in fields:
-        c = F.col(f"{payload}.attributes.{f}")
-        cols.append((parse_epoch_ms(c) if f == "lastupdate" else c).alias(f))
-    return cols
+    attrs = F.col(f"{payload}.attributes")
+    return [attribute(attrs, f).alias(f) for f in fields]
 
 
 def decode_messages(messages: DataFrame, value: str = "value", keep: list[str] | None = None,
@@ -65,8 +75,8 @@ def message_problem(value: Column | str, payload: Column) -> Column:
         F.when(v.isNull() | v.rlike(r"^\s*$"), F.lit(REASON_EMPTY))
         .when(attrs.isNull() & F.json_object_keys(v).isNull(), F.lit(REASON_NOT_JSON))
         .when(attrs.isNull(), F.lit(REASON_NO_ATTRIBUTES))
-        .when(attrs.getField("id").isNull(), F.lit(REASON_NO_ID))
-        .when(parse_epoch_ms(attrs.getField("lastupdate")).isNull(), F.lit(REASON_NO_TIME))
+        .when(attribute(attrs, "id").isNull(), F.lit(REASON_NO_ID))
+        .when(attribute(attrs, "lastupdate").isNull(), F.lit(REASON_NO_TIME))
     )
 
 
