@@ -5,7 +5,8 @@
     python -m fleetpulse run line_delay_hourly /data/tables --out /data/results/line_delay_hourly
 
 Jobs that write (landing, live replays) keep their files under the session's
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``.  A new session gets the recommended settings; an active
+session is used as it is.
 """
 
 from __future__ import annotations
@@ -44,10 +45,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.cmd == "list":
         print("\n".join(sorted(queries)))
         return
-    builder = SparkSession.builder.appName(f"fleetpulse-{args.query}")
-    for k, v in recommended_conf(args.shuffle_partitions).items():
-        builder = builder.config(k, v)
-    spark = builder.getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        builder = SparkSession.builder.appName(f"fleetpulse-{args.query}")
+        for k, v in recommended_conf(args.shuffle_partitions).items():
+            builder = builder.config(k, v)
+        spark = builder.getOrCreate()
     result = queries[args.query](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
