@@ -131,5 +131,7 @@ def test_capture_archive_round_trip(spark, data_root, scratch):
     for feed, out in _steps(spark, data_root, scratch, start):
         back = capture_scan(read_capture_files(spark, out)).select("value")
         assert_same(rows(back), rows(feed.select("value")))
-        # The archive is valid input for the capture landing as well.
-        assert capture_reports(read_capture_files(spark, out)).count() >= 0
+        # Landing the archive gives the same distinct reports as decoding the feed directly.
+        decoded = quality.decode_reports(feed).where(F.col("id").isNotNull() & F.col("lastupdate").isNotNull())
+        want = decoded.select(*ATTRIBUTE_FIELDS).distinct().withColumn("report_date", ms_to_date("lastupdate"))
+        assert_same(rows(capture_reports(read_capture_files(spark, out))), rows(want))
