@@ -135,3 +135,15 @@ def test_capture_archive_round_trip(spark, data_root, scratch):
         decoded = quality.decode_reports(feed).where(F.col("id").isNotNull() & F.col("lastupdate").isNotNull())
         want = decoded.select(*ATTRIBUTE_FIELDS).distinct().withColumn("report_date", ms_to_date("lastupdate"))
         assert_same(rows(capture_reports(read_capture_files(spark, out))), rows(want))
+
+
+def test_fixed_cutoff_job_equals_batch_as_of(spark, data_root, scratch):
+    start_ms = 1_777_881_600_000
+
+    def start(s, o, c):
+        return live.recently_delayed_clock_stream(s, o, c, start_ms=start_ms, trigger=live.REPLAY)
+
+    for feed, out in _steps(spark, data_root, scratch, start):
+        got = live.read_snapshot(spark, out, spark.createDataFrame([], "id string, lastupdate bigint"))
+        want = fleet.recently_delayed(_active(feed, ["id", "delay", "lastupdate"]), as_of=start_ms)
+        assert_same(rows(got), rows(want), ordered=True)
