@@ -40,9 +40,11 @@ def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
 
     Adaptive execution coalesces small shuffle partitions and splits skewed join
     partitions at run time; the shuffle partition count is an upper bound that AQE
-    shrinks.  Session time zone is UTC so calendar buckets are UTC.
+    shrinks.  Session time zone is UTC so calendar buckets are UTC.  The web UI stays
+    off; stage and task times come from the event log or ``explain()``.
     """
     return {
+        "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
