@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import exact_dedup, mixing, pieces, warc
+from . import decision_list, exact_dedup, html_text, mixing, near_duplicates, pieces, quality, toxicity, warc
 from .common import read_table, shared_folder
 
 
@@ -36,3 +36,31 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = shared_folder(spark, "warc")
     warc.write_archives(read_table(spark, root, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read_table(spark, root, "pages"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality classifier's score of every document."""
+    docs = read_table(spark, root, "documents")
+    return quality.score_quality(docs, quality.train(docs, read_table(spark, root, "labels")))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and the decision list's verdict for every document."""
+    docs = read_table(spark, root, "documents")
+    return decision_list.judge_documents(docs, decision_list.train(docs, read_table(spark, root, "labels")))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document."""
+    docs = read_table(spark, root, "documents")
+    return toxicity.score_toxicity(docs, toxicity.train(docs, read_table(spark, root, "labels")))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class and number of links of every document under five-word n-grams and a similarity of 0.8."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents")).drop("key")
