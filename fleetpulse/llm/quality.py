@@ -87,4 +87,6 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, good: float = 0.7) -> Da
 def good_documents(docs: DataFrame, model: RuleEnsemble, good: float = 0.7) -> DataFrame:
     """The documents that the classifier accepts, with their columns."""
     rows = with_statistics(docs.select(F.struct("*").alias("row"), F.col("text").alias("text")))
-    return rows.where(model.column(F.col("stat")) >= good).select("row.*")
+    # A filter on a generated column isn't pushed below the statistics, which it would compute anew for every rule.
+    scored = rows.select("row", F.explode(F.array(model.column(F.col("stat")))).alias("score"))
+    return scored.where(F.col("score") >= good).select("row.*")

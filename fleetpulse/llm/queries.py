@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decision_list, exact_dedup, html_text, mixing, near_duplicates, pieces, quality, toxicity, warc
+from . import decision_list, exact_dedup, html_text, mixing, near_duplicates, pieces, quality, repeated_passages, toxicity, warc
 from .common import read_table, shared_folder
 
 
@@ -64,3 +64,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class and number of links of every document under five-word n-grams and a similarity of 0.8."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents")).drop("key")
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again."""
+    return repeated_passages.remove_repeats(read_table(spark, root, "documents")).drop("kept")
