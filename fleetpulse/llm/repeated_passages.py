@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from .common import stored
 GRAM = 32
 PLACE_BITS = np.uint64(28)
 PAD = 0xFF  # never occurs in UTF-8
+CODES = np.random.default_rng(23).integers(0, 1 << 63, 256, np.uint64)
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -32,8 +34,7 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     if len(data) < length:
         none = np.zeros(0, np.int64)
         return none, none, none, none
-    codes = np.random.default_rng(23).integers(0, 1 << 63, 256, np.uint64)
-    h, factor = codes[np.frombuffer(data, np.uint8)], 0x9E3779B97F4A7C15
+    h, factor = CODES[np.frombuffer(data, np.uint8)], 0x9E3779B97F4A7C15
     for width in (1, 2, 4, 8, 16):
         h = h[:-width] * np.uint64(factor) + h[width:]
         factor = factor * factor % (1 << 64)
@@ -135,19 +136,29 @@ def remove_repeats(docs: DataFrame, length: int = 400, block: int = 10_000) -> D
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for key, data in zip(b["key"], b["data"], strict=True):
-                h, at, first, last = anchors(data, length)
-                yield pd.DataFrame({"key": [key] * len(h), "hash": h, "at": at, "first": first, "last": last})
-
-    found = stored(texts.select("key", "data").mapInPandas(find_anchors, "key binary, hash bigint, at bigint, first bigint, last bigint"), "anchors")
-    again = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
-    places = found.join(again, "hash").groupBy("key").agg(F.collect_list(F.struct("hash", "at", "first", "last", "blocks")).alias("places"))
+            found = [anchors(data, length) for data in b["data"]]
+            h, at, first, last = (np.concatenate(column) for column in zip(*found, strict=True))
+            owner = np.repeat(np.arange(len(b)), [len(x[0]) for x in found])
+            texts = b["data"].to_numpy()
+            same = [xxhash.xxh3_128_digest(texts[o][f : z + length], seed=p - f) for o, p, f, z in zip(owner.tolist(), at.tolist(), first.tolist(), last.tolist(), strict=True)]
+            yield pd.DataFrame({"key": b["key"].to_numpy()[owner], "hash": h, "at": at, "first": first, "last": last, "same": same})
+
+    found = stored(texts.select("key", "data").mapInPandas(
+        find_anchors, "key binary, hash bigint, at bigint, first bigint, last bigint, same binary"), "anchors")
+
+    # Surroundings that are equal as a whole need no comparison, and one of them stands for all in the tables.
+    kinds = stored(found.groupBy("hash", "same").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("one")), "surroundings")
+    equal = (found.join(kinds.where("n > 1").select("hash", "same"), ["hash", "same"])
+             .select("key", F.col("first").alias("a"), (F.col("last") + length).alias("b")))
+    again = kinds.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
+    places = (kinds.join(again, "hash").select("one.key", F.struct("hash", "one.at", "one.first", "one.last", "blocks").alias("place"))
+              .groupBy("key").agg(F.collect_list("place").alias("places")))
     parts = (texts.join(places, "key").select("key", "data", F.explode("places").alias("p"))
              .select("key", "p.*", F.expr(f"substring(data, cast(p.first + 1 as int), cast(p.last - p.first + {length} as int))").alias("part"))
              .withColumn("own", F.pmod(F.xxhash64("key", "at"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other"))
-    spans = stored(_find_spans(parts, length, block), "spans").groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
+    spans = stored(_find_spans(parts, length, block).union(equal), "spans").groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
