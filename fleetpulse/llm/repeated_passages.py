@@ -132,7 +132,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, block: int = 10_000) -> D
     ``kept`` is binary, because a cut may fall inside a character.
     """
     keyed = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data")).withColumn("key", F.unhex(F.md5("data")))
-    texts = keyed.groupBy("key").agg(F.first("data").alias("data"), F.count(F.lit(1)).alias("copies"))
+    # The condition keeps both columns in every use, so that one plan shuffles the texts once.
+    texts = keyed.groupBy("key").agg(F.first("data").alias("data"), F.count(F.lit(1)).alias("copies")).where("copies > 0")
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -158,7 +159,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, block: int = 10_000) -> D
              .withColumn("own", F.pmod(F.xxhash64("key", "at"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other"))
-    spans = stored(_find_spans(parts, length, block).union(equal), "spans").groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
+    spans = _find_spans(parts, length, block).union(equal).groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
