@@ -480,19 +480,20 @@ def stream_stale_vehicle_alerts(spark: SparkSession, tables_dir: str) -> DataFra
     return live.read_stale_vehicle_alerts(spark, f"{root}/out")
 
 
-def _stop_when_quiet(q, quiet_s: float, limit_s: float = 3600.0) -> None:
-    """Stop ``q`` once its progress reports no input rows for ``quiet_s`` seconds."""
-    started = time.time()
+def _stop_when_quiet(q, quiet_s: float) -> None:
+    """Stop ``q`` between two batches, once ``quiet_s`` seconds have passed since a batch with input ended."""
     last_input = None
     seen = -1
-    while q.isActive and time.time() - started < limit_s:
-        time.sleep(0.5)
+    while q.isActive:
+        time.sleep(0.2)
+        # Read before the progress: if no batch runs now, the progress covers the last one.
+        running = q.status["isTriggerActive"]
         p = q.lastProgress
         if p and p["batchId"] != seen:
             seen = p["batchId"]
             if p["numInputRows"] > 0 or last_input is None:
                 last_input = time.time()
-        if last_input is not None and time.time() - last_input > quiet_s:
+        if not running and last_input is not None and time.time() - last_input > quiet_s:
             break
     q.stop()
     if q.exception() is not None:

@@ -10,14 +10,13 @@ equal to the eccentricity of the source for hop counts.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.session import checkpoint_root
 
-# Upper bound on rounds; a graph that needs more signals a modelling error.
-MAX_ROUNDS = 10_000
-
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vertex ``v``: ``component`` = the smallest vertex id of its connected component.
@@ -29,7 +28,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     links = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
              .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         # Smallest label among each vertex's neighbours.
         near = (links.join(labels.select(F.col("v").alias("src"), F.col("label").alias("nl")), "src")
                 .groupBy(F.col("dst").alias("v")).agg(F.min("nl").alias("nl")))
@@ -57,7 +56,7 @@ def hop_distances(edges: DataFrame, source: DataFrame) -> DataFrame:
     arcs = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     reached = source.select("v", F.lit(0).alias("hops")).checkpoint()
     frontier = reached.select("v")
-    for h in range(1, MAX_ROUNDS):
+    for h in count(1):
         nxt = (frontier.join(arcs, frontier["v"] == arcs["src"]).select(F.col("dst").alias("v")).distinct()
                .join(reached.select("v"), "v", "left_anti").checkpoint())
         if nxt.isEmpty():

@@ -100,12 +100,11 @@ def recently_delayed(active: DataFrame, horizon_ms: int = HORIZON_MS, k: int = 5
                      as_of: int | Column | None = None) -> DataFrame:
     """The ``k`` vehicles most recently reported delayed within the horizon before now.
 
-    A vehicle has a delayed report inside the horizon exactly when its newest delayed
-    report is inside it (the horizon has no upper bound), so one keyed aggregate
-    suffices.
+    Only reports inside the horizon are aggregated.
     """
-    state = delay_recency(active)
-    return recently_delayed_of(state, _anchor(state, as_of, "last_seen"), horizon_ms, k)
+    anchor = _anchor(active, as_of)
+    recent = active.where(F.col("lastupdate") > anchor - F.lit(horizon_ms))
+    return recently_delayed_of(delay_recency(recent), anchor, horizon_ms, k)
 
 
 def avg_current_delay_of(state: DataFrame, anchor: Column, horizon_ms: int = HORIZON_MS) -> DataFrame:
@@ -119,10 +118,11 @@ def avg_current_delay(active: DataFrame, horizon_ms: int = HORIZON_MS,
     """One row: mean current delay over vehicles seen in the horizon, each counted once.
 
     A vehicle's newest report inside the horizon is its newest report overall whenever
-    any of its reports is inside it, so the filter can follow the keyed aggregate.
+    any of its reports is inside it, so only those inside are aggregated.
     """
-    state = current_delay(active)
-    return avg_current_delay_of(state, _anchor(state, as_of), horizon_ms)
+    anchor = _anchor(active, as_of)
+    recent = active.where(F.col("lastupdate") > anchor - F.lit(horizon_ms))
+    return avg_current_delay_of(current_delay(recent), anchor, horizon_ms)
 
 
 def avg_report_interval_of(two: DataFrame, k: int = 10, order: str = "newest") -> DataFrame:

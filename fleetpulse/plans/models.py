@@ -19,14 +19,13 @@ from fleetpulse.operators.sequence import fill_forward, with_previous
 FORECAST_AHEAD_MS = 300_000
 # Longest wait after the forecast time for the report that settles it, in milliseconds.
 FORECAST_TOLERANCE_MS = 120_000
-# Share of the report-time span used for training; the rest is held out.
+# Share of the rows, by report time, used for training; the rest is held out.
 TRAIN_SHARE = 0.75
 
 
 def _split_time(df: DataFrame, time: str, share: float):
-    span = df.agg(F.min(time).alias("lo"), F.max(time).alias("hi"))
-    cut = span.select((F.col("lo") + (F.col("hi") - F.col("lo")) * F.lit(share)).cast("bigint")).scalar()
-    return cut
+    """The time up to which ``share`` of the rows lie; a few stray times don't move it."""
+    return df.agg(F.percentile_approx(time, share, 10_000)).scalar()
 
 
 def future_delay(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
@@ -69,7 +68,7 @@ def delay_forecast(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
 
     A linear model over the current delay, its last change, the line (one-hot),
     vehicle type and hour of day is fitted on the first ``train_share`` of the
-    report-time span and applied to the rest.  Columns: id, lastupdate, lineid,
+    rows by report time and applied to the rest.  Columns: id, lastupdate, lineid,
     delay, future_delay, predicted_delay.
     """
     data = (future_delay(active, ahead_ms)

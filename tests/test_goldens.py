@@ -1,7 +1,8 @@
 """Worked examples of the six fleet questions, plus edge cases.
 
-All rows below are made up for the tests (small hand-written reports); only the
-columns a query reads are filled.
+The rows of the six worked examples are the feed's documented example reports, with
+their documented answers.  The rows of the edge cases are made up for the tests.  Only
+the columns a query reads are filled.
 """
 
 from __future__ import annotations

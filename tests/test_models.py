@@ -47,6 +47,17 @@ def test_travel_time_model_recovers_group_medians(spark):
     assert got == {(1, 6): 60_010.0, (1, 7): 120_010.0, (2, 6): 30_010.0}
 
 
+def test_stray_times_do_not_move_the_split(spark):
+    # Made-up hops of two stop pairs; a few arrival times are in seconds instead of milliseconds.
+    start = 1_777_870_800_000
+    rows = [(7, 1 + k % 2, 3, 30_000 + 60_000 * (k % 2), start + k * 1000) for k in range(400)]
+    rows += [(7, 1, 3, 30_000, start // 1000 + k) for k in range(3)]
+    hops = spark.createDataFrame(rows, "lineid int, from_stop int, to_stop int, travel_ms bigint, arrived_at bigint")
+    pred = models.travel_time_model(hops).toPandas()
+    assert 95 <= len(pred) <= 105
+    assert set(zip(pred["from_stop"], pred["predicted_ms"])) == {(1, 30_000.0), (2, 90_000.0)}
+
+
 def test_travel_time_model_covers_held_out_hops(spark, data_root):
     pred = jobs.travel_time_model(spark, str(data_root / "sf0.01"))
     total, missing = pred.agg(F.count(F.lit(1)), F.count(F.when(F.col("predicted_ms").isNull(), 1))).collect()[0]
