@@ -7,3 +7,10 @@ Conventions shared by the operators: a word is a maximal run of characters other
 than ASCII white space, a null text counts as empty, and only the columns that an
 operator names are read, so further columns never clash with its own.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions go to the workers by value, so these need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

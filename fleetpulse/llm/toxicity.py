@@ -131,13 +131,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, most_chars: in
 def score_toxicity(docs: DataFrame, model: ToxicityModel, bad: float = 0.3) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document; a text without
     words has all features at zero."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # a bounded lexicon and a fixed number of small trees
-
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader = FeatureReader(sent.value.lexicon)
+        reader = FeatureReader(model.lexicon)
         for b in batches:
             x = np.array([reader.read(t) for t in b["text"]], float).reshape(-1, len(FEATURES))
-            yield b[["doc_id", "held_out"]].assign(score=sent.value.score(x))
+            yield b[["doc_id", "held_out"]].assign(score=model.score(x))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
