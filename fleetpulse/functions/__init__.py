@@ -15,6 +15,7 @@ from fleetpulse.functions.timecols import (
     epoch_ms,
     floor_ms,
     ms_to_date,
+    utc_hour,
     ms_to_timestamp,
     variant_epoch_ms,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "epoch_ms",
     "floor_ms",
     "ms_to_date",
+    "utc_hour",
     "ms_to_timestamp",
     "variant_epoch_ms",
     "haversine_km",

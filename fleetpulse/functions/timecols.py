@@ -19,13 +19,15 @@ def _c(c: Column | str) -> Column:
 
 
 def variant_epoch_ms(v: Column) -> Column:
-    """Epoch milliseconds from a parsed JSON value: a JSON integer, or a string of digits.
+    """Epoch milliseconds from a parsed JSON value: a whole JSON number, or a string of digits.
 
     Any other JSON type (fraction, boolean, object, null) or an out-of-range value is null.
     """
     kind = F.schema_of_variant(v)
     text = F.try_variant_get(v, "$", "string")
+    number = F.try_variant_get(v, "$", "double")
     return (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
+            .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") & (number == F.rint(number)), number.try_cast("bigint"))
             .when((kind == "STRING") & text.rlike(r"^[0-9]{1,19}$"), text.try_cast("bigint")))
 
 
@@ -41,7 +43,12 @@ def ms_to_timestamp(ms: Column | str) -> Column:
 
 def ms_to_date(ms: Column | str) -> Column:
     """UTC calendar date of an epoch-millisecond value."""
-    return F.to_date(F.timestamp_millis(_c(ms)))
+    return F.date_from_unix_date(F.floor(_c(ms) / F.lit(DAY_MS)).try_cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session's time zone."""
+    return F.timestamp_millis(floor_ms(epoch_ms(ts), HOUR_MS))
 
 
 def floor_ms(ms: Column | str, step_ms: int) -> Column:

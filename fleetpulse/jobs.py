@@ -233,8 +233,11 @@ def decode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Undecodable ones with a reason."""
-    return quality.invalid_messages(read_feed(spark, tables_dir))
+    """Write the undecodable messages, each with a reason, to a table of their own and read it back."""
+    found = quality.invalid_messages(read_feed(spark, tables_dir))
+    table = work_dir(spark, "invalid_messages", fresh=True)
+    found.write.parquet(table)
+    return spark.read.schema(found.schema).parquet(table)
 
 
 def feed_quality_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +361,7 @@ def report_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "report_landing", fresh=True)
     table, quarantine = f"{root}/reports", f"{root}/quarantine"
     landing.land_capture(read_capture_lines(spark, tables_dir), table, quarantine)
-    return spark.read.parquet(table)
+    return landing.read_reports(spark, table)
 
 
 # ------------------------------------------------------------ live jobs, replayed over the stored feed
@@ -505,7 +508,7 @@ def stream_report_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, _ = _replay(spark, tables_dir, "stream_report_landing",
                       lambda feed, r: live.report_landing_stream(feed, f"{r}/reports", f"{r}/quarantine",
                                                                  f"{r}/checkpoint", trigger=live.REPLAY))
-    return spark.read.parquet(f"{root}/reports")
+    return landing.read_reports(spark, f"{root}/reports")
 
 
 def stream_capture_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,15 @@ def _anchor(df: DataFrame, as_of: int | Column | None, time: str = "lastupdate")
     return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("bigint")
 
 
+def _within(active: DataFrame, horizon_ms: int) -> DataFrame:
+    """Reports less than ``horizon_ms`` older than the newest one.
+
+    A vehicle with any report in the horizon has its newest one there too, so states
+    of recent vehicles need no older report.
+    """
+    return active.where(F.col("lastupdate") > data_now(active) - F.lit(horizon_ms))
+
+
 # ---------------------------------------------------------------- per-vehicle states
 
 def current_delay(active: DataFrame) -> DataFrame:
@@ -170,16 +179,14 @@ def newest_report_time(active: DataFrame) -> DataFrame:
 
 def avg_current_delay_by_line(active: DataFrame, horizon_ms: int = HORIZON_MS) -> DataFrame:
     """Per line: vehicles seen in the horizon (by their newest report) and their mean delay."""
-    state = latest_by(active, ["id"], ["lastupdate"], ["delay", "lineid"])
-    recent = state.where(F.col("lastupdate") > data_now(state) - F.lit(horizon_ms))
+    recent = latest_by(_within(active, horizon_ms), ["id"], ["lastupdate"], ["delay", "lineid"])
     return recent.groupBy("lineid").agg(F.count(F.lit(1)).alias("vehicles"),
                                         F.avg("delay").alias("average_delay"))
 
 
 def active_fleet_by_type(active: DataFrame, horizon_ms: int = HORIZON_MS) -> DataFrame:
     """Vehicles in service now per vehicle type (type of the newest report)."""
-    state = latest_by(active, ["id"], ["lastupdate"], ["vtype"])
-    recent = state.where(F.col("lastupdate") > data_now(state) - F.lit(horizon_ms))
+    recent = latest_by(_within(active, horizon_ms), ["id"], ["lastupdate"], ["vtype"])
     return recent.groupBy("vtype").agg(F.count(F.lit(1)).alias("vehicles"))
 
 
@@ -194,8 +201,8 @@ def most_delayed_per_line(active: DataFrame, k: int = 3) -> DataFrame:
 def stale_vehicles(active: DataFrame, silent_min_ms: int = 600_000,
                    silent_max_ms: int = 3_600_000) -> DataFrame:
     """Vehicles whose last active report is between ``silent_max_ms`` and ``silent_min_ms`` old."""
-    state = latest_by(active, ["id"], ["lastupdate"], ["lineid"])
-    now = data_now(state)
+    state = latest_by(_within(active, silent_max_ms), ["id"], ["lastupdate"], ["lineid"])
+    now = data_now(active)
     silent = now - F.col("lastupdate")
     return (state.where((silent < F.lit(silent_max_ms)) & (silent >= F.lit(silent_min_ms)))
             .select("id", F.col("lastupdate").alias("last_seen"), silent.alias("silent_ms"), "lineid"))

@@ -12,23 +12,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import storage
 from fleetpulse.functions.timecols import ms_to_date
-from fleetpulse.schema import ATTRIBUTE_FIELDS
-from fleetpulse.sources.capture import envelope_value, is_blank
-from fleetpulse.sources.decode import decode_payload, message_problem, report_columns
+from fleetpulse.schema import ATTRIBUTE_FIELDS, REPORT_TABLE_SCHEMA
+from fleetpulse.sources.capture import is_blank, with_value
+from fleetpulse.sources.decode import message_problem, report_columns, with_payload
 
 _P = "_payload"
 
 
 def decoded_capture(lines: DataFrame) -> DataFrame:
     """Non-blank capture lines with their inner text and parsed payload."""
-    return (lines.where(~is_blank("line"))
-            .select("capture_file", "line", envelope_value("line").alias("value"))
-            .withColumn(_P, decode_payload("value")))
+    return with_payload(with_value(lines.where(~is_blank("line")).select("capture_file", "line")), out=_P)
 
 
 def capture_reports(lines: DataFrame) -> DataFrame:
@@ -59,13 +57,12 @@ def append_new(new: DataFrame, path: str, key_cols: list[str], partition_by: str
     spark = new.sparkSession
     cached = None
     if storage.has_files(spark, path):
-        old = spark.read.parquet(path)
+        # A table without rows has no file to take a schema from.
+        old = spark.read.schema(new.schema).parquet(path)
         if prune_on is not None:
             # The new rows are read twice (touched partitions, then the anti-join); keep them.
-            cached = new.persist()
-            touched = [r[0] for r in cached.select(prune_on).distinct().collect()]
-            old = old.where(F.col(prune_on).isin(touched))
-            new = cached
+            new = cached = new.persist()
+            old = old.join(cached.select(prune_on).distinct(), prune_on, "left_semi")
         new = new.alias("n").join(old.alias("o"), _same_row(key_cols), "left_anti")
     writer = new.write.mode("append")
     if partition_by is not None:
@@ -77,6 +74,11 @@ def append_new(new: DataFrame, path: str, key_cols: list[str], partition_by: str
             cached.unpersist()
 
 
+def read_reports(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed reports; a table that holds none yet has no rows."""
+    return spark.read.schema(REPORT_TABLE_SCHEMA).parquet(table_path)
+
+
 def land_capture(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Land the reports of ``lines`` into ``table_path``; quarantine the rest."""
     append_new(capture_reports(lines), table_path, ATTRIBUTE_FIELDS, partition_by="report_date",

@@ -72,7 +72,7 @@ def delay_forecast(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
     delay, future_delay, predicted_delay.
     """
     data = (future_delay(active, ahead_ms)
-            .withColumn("hour", F.hour(F.timestamp_millis("lastupdate")).cast("double"))
+            .withColumn("hour", F.floor(F.pmod("lastupdate", F.lit(24 * HOUR_MS)) / F.lit(HOUR_MS)).cast("double"))
             .withColumn("line", F.coalesce(F.col("lineid").cast("string"), F.lit("none")))
             .withColumn("vt", F.coalesce(F.col("vtype"), F.lit(0)).cast("double")))
     cut = _split_time(data, "lastupdate", train_share)

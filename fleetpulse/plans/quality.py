@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import ACTIVE_FLAG
-from fleetpulse.functions.timecols import epoch_ms
+from fleetpulse.functions.timecols import epoch_ms, utc_hour
 from fleetpulse.operators.sequence import running_max_before
 from fleetpulse.operators.topk import top_k
 from fleetpulse.schema import ATTRIBUTE_FIELDS
 from fleetpulse.sources.capture import is_blank
-from fleetpulse.sources.decode import attribute, decode_payload, message_problem, report_columns
+from fleetpulse.sources.decode import attribute, decode_messages, message_problem, with_payload
 
 # Arrival-number range that forms one bucket when ordering a vehicle's messages.
 MSG_BUCKET = 100_000
@@ -46,13 +46,12 @@ def duplicate_report_counts(flat: DataFrame) -> DataFrame:
 
 def decode_reports(feed: DataFrame) -> DataFrame:
     """One row per feed message: msg_id, received_at and the decoded attribute fields."""
-    parsed = feed.select("msg_id", "received_at", decode_payload("value").alias("_payload"))
-    return parsed.select("msg_id", "received_at", *report_columns("_payload"))
+    return decode_messages(feed, keep=["msg_id", "received_at"])
 
 
 def invalid_messages(feed: DataFrame) -> DataFrame:
     """Feed messages that yield no usable report, each with the first reason that applies."""
-    parsed = feed.select("msg_id", "received_at", "value", decode_payload("value").alias("_payload"))
+    parsed = with_payload(feed, out="_payload")
     reason = message_problem(F.col("value"), F.col("_payload"))
     return (parsed.select("msg_id", "received_at", reason.alias("reason"), "value")
             .where(F.col("reason").isNotNull()))
@@ -64,9 +63,10 @@ def feed_quality_hourly(feed: DataFrame) -> DataFrame:
     A message is repeated when an earlier message (smaller msg_id) has the same text.
     First occurrences are found per (text, hour) and then per text over at most one
     row per hour, so a very common text (empty, keepalive) never gathers in one task.
+    Texts are compared by their SHA-256 digest, so the texts themselves are not shuffled.
     """
-    hour = F.date_trunc("hour", F.col("received_at")).alias("hour")
-    parsed = feed.select(hour, "msg_id", "value", decode_payload("value").alias("_p"))
+    hour = utc_hour("received_at").alias("hour")
+    parsed = with_payload(feed, out="_p").select(hour, "value", "_p")
     reason = message_problem(F.col("value"), F.col("_p"))
     attrs = F.col("_p.attributes")
     usable = reason.isNull()
@@ -76,8 +76,8 @@ def feed_quality_hourly(feed: DataFrame) -> DataFrame:
         F.count(F.when(reason == "not_json", 1)).alias("not_json"),
         F.count(F.when(usable, 1)).alias("usable"),
         F.count(F.when(usable & (attribute(attrs, "isinactive") == ACTIVE_FLAG), 1)).alias("active"))
-    per_text_hour = feed.groupBy("value", hour).agg(F.count(F.lit(1)).alias("n"), F.min("msg_id").alias("first"))
-    first_ever = F.min("first").over(Window.partitionBy("value"))
+    per_text_hour = feed.groupBy(F.unhex(F.sha2("value", 256)).alias("digest"), hour).agg(F.count(F.lit(1)).alias("n"), F.min("msg_id").alias("first"))
+    first_ever = F.min("first").over(Window.partitionBy("digest"))
     repeats = (per_text_hour.withColumn("_r", F.col("n") - F.when(F.col("first") == first_ever, 1).otherwise(0))
                .groupBy("hour").agg(F.sum("_r").cast("bigint").alias("repeated")))
     return counts.join(repeats, "hour", "left").select(
@@ -88,7 +88,7 @@ def feed_quality_hourly(feed: DataFrame) -> DataFrame:
 def late_arrival_stats(flat: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
     """Per arrival hour: rows, late rows, rows ahead of their arrival, max and mean lag (ms)."""
     lag = (epoch_ms("received_at") - F.col("lastupdate")).alias("lag")
-    rows = flat.where(F.col("lastupdate").isNotNull()).select(F.date_trunc("hour", "received_at").alias("hour"), lag)
+    rows = flat.where(F.col("lastupdate").isNotNull()).select(utc_hour("received_at").alias("hour"), lag)
     return rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("reports"), F.count(F.when(F.col("lag") > late_ms, 1)).alias("late"),
         F.count(F.when(F.col("lag") < 0, 1)).alias("ahead"), F.max("lag").alias("max_lag_ms"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -54,6 +55,8 @@ ATTRIBUTES_SCHEMA = StructType([StructField(n, t) for n, t in ATTRIBUTE_TYPES])
 # be JSON strings, and lastupdate may be a JSON integer or a quoted digit string.
 VARIANT_FIELDS = frozenset(n for n, t in ATTRIBUTE_TYPES if isinstance(t, StringType)) | {"lastupdate"}
 
+DOUBLE_FIELDS = frozenset(n for n, t in ATTRIBUTE_TYPES if isinstance(t, DoubleType))
+
 # The payload as it is parsed from JSON text.
 WIRE_ATTRIBUTES_SCHEMA = StructType(
     [StructField(n, VariantType() if n in VARIANT_FIELDS else t) for n, t in ATTRIBUTE_TYPES]
@@ -76,6 +79,9 @@ ARCHIVE_SCHEMA = StructType(
     ]
 )
 
+# Landed reports: the attribute fields, partitioned by the UTC date of the report time.
+REPORT_TABLE_SCHEMA = StructType([*ATTRIBUTES_SCHEMA.fields, StructField("report_date", DateType())])
+
 # Live feed messages: one JSON document per message.
 FEED_SCHEMA = StructType(
     [

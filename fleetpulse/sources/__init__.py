@@ -10,9 +10,9 @@ from fleetpulse.sources.archive import active_reports, flatten_archive, read_arc
 from fleetpulse.sources.capture import capture_scan, read_capture_files, read_capture_lines
 from fleetpulse.sources.decode import (
     decode_messages,
-    decode_payload,
     message_problem,
     report_columns,
+    with_payload,
     usable_reports,
 )
 from fleetpulse.sources.feed import read_feed, read_feed_stream, read_raw_stream
@@ -25,9 +25,9 @@ __all__ = [
     "read_capture_files",
     "read_capture_lines",
     "decode_messages",
-    "decode_payload",
     "message_problem",
     "report_columns",
+    "with_payload",
     "usable_reports",
     "read_feed",
     "read_feed_stream",

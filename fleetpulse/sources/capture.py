@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.schema import CAPTURE_ENVELOPE_SCHEMA
+from fleetpulse.sources.jsontext import parse_objects
 from fleetpulse.sources.tables import table_path
 
 
@@ -36,15 +37,15 @@ def is_blank(line: Column | str) -> Column:
     return c.isNull() | c.rlike(r"^\s*$")
 
 
-def envelope_value(line: Column | str) -> Column:
-    """The inner message text of a capture line, with JSON escapes resolved.
+def with_value(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``value``: the inner message text of a capture line, with JSON escapes resolved.
 
     Null when the line is not one complete JSON object, has no ``value`` member, or
     that member is not a JSON string.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    v = F.from_json(c, CAPTURE_ENVELOPE_SCHEMA).getField("value")
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    v = F.col("_envelope.value")
+    text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return parse_objects(lines, line, CAPTURE_ENVELOPE_SCHEMA, "_envelope").withColumn("value", text).drop("_envelope")
 
 
 def capture_scan(lines: DataFrame, line: str = "line", file_col: str = "capture_file") -> DataFrame:
@@ -52,11 +53,10 @@ def capture_scan(lines: DataFrame, line: str = "line", file_col: str = "capture_
 
     Repeated lines give repeated rows; nothing is deduplicated.
     """
-    return lines.where(~is_blank(line)).select(F.col(file_col).alias("capture_file"),
-                                               envelope_value(line).alias("value"))
+    return with_value(lines.where(~is_blank(line)), line).select(F.col(file_col).alias("capture_file"), "value")
 
 
 def capture_line(value: Column | str) -> Column:
-    """The capture-format line for a raw message text (the inverse of ``envelope_value``)."""
+    """The capture-format line for a raw message text (the inverse of ``with_value``)."""
     c = F.col(value) if isinstance(value, str) else value
     return F.to_json(F.struct(c.alias("value")))

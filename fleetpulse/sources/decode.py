@@ -1,9 +1,9 @@
 """Decoding report documents with the declared schema.
 
 A report document is ``{"geometry": {...}, "attributes": {...}}``.  It is parsed
-with ``from_json`` against a fixed schema, never an inferred one; text that is not
-JSON, cut off or empty yields null fields instead of an error.  ``lastupdate`` is
-accepted as a JSON number or as a quoted string of digits.
+against a fixed schema, never an inferred one; text that is not one complete JSON
+object yields null fields instead of an error.  ``lastupdate`` is accepted as a whole
+JSON number or as a quoted string of digits.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import is_active
 from fleetpulse.functions.timecols import variant_epoch_ms
-from fleetpulse.schema import ATTRIBUTE_FIELDS, VARIANT_FIELDS, WIRE_PAYLOAD_SCHEMA
+from fleetpulse.schema import ATTRIBUTE_FIELDS, DOUBLE_FIELDS, VARIANT_FIELDS, WIRE_PAYLOAD_SCHEMA
+from fleetpulse.sources.jsontext import parse_objects
 
 _PAYLOAD = "_payload"
 
@@ -25,10 +26,10 @@ REASON_NO_ID = "no_id"
 REASON_NO_TIME = "no_time"
 
 
-def decode_payload(text: Column | str) -> Column:
-    """Parsed payload struct (``geometry``, ``attributes``) of a report document."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(t, WIRE_PAYLOAD_SCHEMA)
+def with_payload(messages: DataFrame, value: str = "value", out: str = _PAYLOAD) -> DataFrame:
+    """Add the parsed payload struct (``geometry``, ``attributes``) of the report document in ``value``;
+    null where the text is not one complete JSON object."""
+    return parse_objects(messages, value, WIRE_PAYLOAD_SCHEMA, out)
 
 
 def json_string(v: Column) -> Column:
@@ -41,6 +42,9 @@ def attribute(attrs: Column, name: str) -> Column:
     c = attrs.getField(name)
     if name == "lastupdate":
         return variant_epoch_ms(c)
+    if name in DOUBLE_FIELDS:
+        # The parser reads the strings "NaN" and "Infinity" as numbers; JSON has no such numbers.
+        return F.when(F.abs(c) < F.lit(float("inf")), c)
     return json_string(c) if name in VARIANT_FIELDS else c
 
 
@@ -59,21 +63,20 @@ def decode_messages(messages: DataFrame, value: str = "value", keep: list[str] |
     without an ``attributes`` object).  Unknown fields are ignored.
     """
     keep = [] if keep is None else keep
-    parsed = messages.select(*keep, decode_payload(value).alias(_PAYLOAD))
+    parsed = with_payload(messages, value)
     return parsed.select(*keep, *report_columns(_PAYLOAD, fields))
 
 
 def message_problem(value: Column | str, payload: Column) -> Column:
     """First reason a message yields no usable report, or null when it is usable.
 
-    ``payload`` is the parsed struct of ``value``.  Validity of the JSON text is only
-    checked for rows whose payload has no attributes, so usable messages pay nothing.
+    ``payload`` is the parsed struct of ``value``, as ``with_payload`` adds it.
     """
     v = F.col(value) if isinstance(value, str) else value
     attrs = payload.getField("attributes")
     return (
         F.when(v.isNull() | v.rlike(r"^\s*$"), F.lit(REASON_EMPTY))
-        .when(attrs.isNull() & F.json_object_keys(v).isNull(), F.lit(REASON_NOT_JSON))
+        .when(payload.isNull(), F.lit(REASON_NOT_JSON))
         .when(attrs.isNull(), F.lit(REASON_NO_ATTRIBUTES))
         .when(attribute(attrs, "id").isNull(), F.lit(REASON_NO_ID))
         .when(attribute(attrs, "lastupdate").isNull(), F.lit(REASON_NO_TIME))
