@@ -16,6 +16,7 @@ from fleetpulse.functions.timecols import (
     floor_ms,
     ms_to_date,
     utc_hour,
+    utc_hour_of_day,
     ms_to_timestamp,
     variant_epoch_ms,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "floor_ms",
     "ms_to_date",
     "utc_hour",
+    "utc_hour_of_day",
     "ms_to_timestamp",
     "variant_epoch_ms",
     "haversine_km",

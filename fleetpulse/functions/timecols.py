@@ -51,6 +51,11 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_millis(floor_ms(epoch_ms(ts), HOUR_MS))
 
 
+def utc_hour_of_day(ms: Column | str) -> Column:
+    """Hour of the UTC day (0 to 23) of an epoch-millisecond value."""
+    return F.floor(F.pmod(_c(ms), F.lit(DAY_MS)) / F.lit(HOUR_MS)).cast("int")
+
+
 def floor_ms(ms: Column | str, step_ms: int) -> Column:
     """Largest multiple of ``step_ms`` at or below ``ms`` (floor, also for negatives)."""
     m = _c(ms)

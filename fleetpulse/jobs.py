@@ -1,7 +1,7 @@
 """One function per query, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds the stored tables as ``<name>.parquet``: ``vehicle_reports``
-(the decoded archive), ``feed_messages`` (the live feed) and ``capture_lines``
+(the decoded archive), ``past_reports`` (the thinned archive of earlier mornings), ``feed_messages`` (the live feed) and ``capture_lines``
 (stored capture files, one row per line).  Each function reads what it needs
 and returns a lazy DataFrame; jobs that write tables take their output folder
 from ``fleetpulse.session.work_dir``.
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import is_active
+from fleetpulse.functions.timecols import utc_hour_of_day
 from fleetpulse.plans import fleet, history, landing, models, profiles, quality, stops
 from fleetpulse.schema import STATE_FIELDS
 from fleetpulse.sources.archive import active_reports, flatten_archive, read_archive
@@ -26,6 +27,8 @@ from fleetpulse.streaming import live
 
 # Fixed anchor used by the point-in-time examples: 2026-05-04 08:00 UTC in epoch ms.
 EXAMPLE_AS_OF_MS = 1_777_881_600_000
+# Start of the latest day in the archive of past mornings: 2026-05-01 00:00 UTC in epoch ms.
+LATEST_MORNING_MS = 1_777_593_600_000
 
 
 def _active(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
@@ -526,10 +529,39 @@ def delay_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.delay_forecast(_active(spark, tables_dir, ["id", "lastupdate", "delay", "lineid", "vtype"]))
 
 
+def _past_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hops between stops on the stored past mornings."""
+    reports = active_reports(read_archive(spark, tables_dir, "past_reports"),
+                             ["id", "lastupdate", "laststopid", "lineid"], keep=())
+    return stops.stop_hops(stops.stop_arrivals(reports)).where(F.col("travel_ms") <= stops.MAX_HOP_MS)
+
+
 def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out estimates of travel time between consecutive stops."""
-    hops = stops.stop_hops(_arrivals(spark, tables_dir)).where(F.col("travel_ms") <= stops.MAX_HOP_MS)
-    return models.travel_time_model(hops)
+    """Travel times between stops on the latest past morning, predicted from the mornings before.
+
+    The learned table is saved under the work folder, where later jobs can read it for
+    ``models.predict_travel_times``.
+    """
+    root = work_dir(spark, "travel_time_model", fresh=True)
+    hops = _past_hops(spark, tables_dir).withColumn("hour", utc_hour_of_day("departed_at"))
+    hops.write.parquet(f"{root}/hops")
+    hops = spark.read.schema(hops.schema).parquet(f"{root}/hops")
+    learned = models.learn_travel_times(hops.where(F.col("departed_at") < LATEST_MORNING_MS))
+    learned.write.parquet(f"{root}/model")
+    model = spark.read.schema(learned.schema).parquet(f"{root}/model")
+    return models.predict_travel_times(model, hops.where(F.col("departed_at") >= LATEST_MORNING_MS)).select(
+        "id", "departed_at", "from_stop", "to_stop", "lineid", "travel_ms", "predicted_ms")
+
+
+def segment_slowdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where vehicles were slower on the latest past morning than on the mornings before."""
+    return stops.segment_slowdowns(_past_hops(spark, tables_dir), LATEST_MORNING_MS)
+
+
+def runs_cut_short(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of the past mornings that ended before their terminus, and where."""
+    fields = ["id", "lastupdate", "lineid", "course", "finalstopid", "laststopid"]
+    return history.runs_cut_short(active_reports(read_archive(spark, tables_dir, "past_reports"), fields, keep=()))
 
 
 def delay_growth_by_stop(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,6 +132,32 @@ def course_assignments(active: DataFrame) -> DataFrame:
         F.col("_run.course").alias("course"), "valid_to", "reports")
 
 
+def runs_cut_short(active: DataFrame, break_ms: int = TRIP_BREAK_MS) -> DataFrame:
+    """Runs that ended before their terminus: id, started_at, lineid, course, finalstopid, ended_at, ended_stop.
+
+    A run is a maximal sequence of a vehicle's reports with one line, course and terminus
+    and no silence above ``break_ms``.  It is cut short when it passed at least two stops
+    and never the terminus.  Runs whose last report is at most ``break_ms`` older than the
+    newest report of all may still go on and are left out.
+    """
+    service = ["lineid", "course", "finalstopid"]
+    order = ["lastupdate", *service, "laststopid"]
+    entries = active.select("id", *order).dropna()
+    seq = with_previous(entries, ["id"], order, ["lastupdate", *service], "lastupdate", distinct=True)
+    starts = F.col("prev_lastupdate").isNull() | (F.col("lastupdate") - F.col("prev_lastupdate") > break_ms)
+    for c in service:
+        starts = starts | (F.col(c) != F.col(f"prev_{c}"))
+    marked = seq.withColumn("_start", F.when(starts, F.struct(*order)))
+    runs = fill_forward(marked, ["id"], order, "lastupdate", "_start", "_run").groupBy("id", "_run").agg(
+        F.max(F.struct("lastupdate", "laststopid")).alias("_end"), F.min("laststopid").alias("_low"),
+        F.max("laststopid").alias("_high"), F.max(F.col("laststopid") == F.col("finalstopid")).alias("_arrived"))
+    newest = entries.agg(F.max("lastupdate")).scalar()
+    return (runs.where(~F.col("_arrived") & (F.col("_low") < F.col("_high"))
+                       & (F.col("_end.lastupdate") < newest - F.lit(break_ms)))
+            .select("id", F.col("_run.lastupdate").alias("started_at"), *[F.col(f"_run.{c}").alias(c) for c in service],
+                    F.col("_end.lastupdate").alias("ended_at"), F.col("_end.laststopid").alias("ended_stop")))
+
+
 def vehicle_distance_travelled(active: DataFrame) -> DataFrame:
     """Per vehicle: number of distinct positions and great-circle distance along them (km)."""
     order = ["lastupdate", "lat", "lng"]

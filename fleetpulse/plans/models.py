@@ -6,13 +6,15 @@ so their outputs are held-out predictions next to what actually happened.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.timecols import HOUR_MS
+from fleetpulse.functions.timecols import utc_hour_of_day
 from fleetpulse.operators.sequence import fill_forward, with_previous
 
 # How far ahead the delay is forecast, in milliseconds (five minutes).
@@ -21,6 +23,10 @@ FORECAST_AHEAD_MS = 300_000
 FORECAST_TOLERANCE_MS = 120_000
 # Share of the rows, by report time, used for training; the rest is held out.
 TRAIN_SHARE = 0.75
+# Groups whose travel times are estimated, from the widest to the narrowest.
+TRAVEL_LEVELS = [[], ["lineid"], ["lineid", "from_stop", "to_stop"], ["lineid", "from_stop", "to_stop", "hour"]]
+# Travel time assumed before any hop has been seen, in milliseconds.
+DEFAULT_HOP_MS = 60_000.0
 
 
 def _split_time(df: DataFrame, time: str, share: float):
@@ -72,7 +78,7 @@ def delay_forecast(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
     delay, future_delay, predicted_delay.
     """
     data = (future_delay(active, ahead_ms)
-            .withColumn("hour", F.floor(F.pmod("lastupdate", F.lit(24 * HOUR_MS)) / F.lit(HOUR_MS)).cast("double"))
+            .withColumn("hour", utc_hour_of_day("lastupdate").cast("double"))
             .withColumn("line", F.coalesce(F.col("lineid").cast("string"), F.lit("none")))
             .withColumn("vt", F.coalesce(F.col("vtype"), F.lit(0)).cast("double")))
     cut = _split_time(data, "lastupdate", train_share)
@@ -89,29 +95,51 @@ def delay_forecast(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
     return model.transform(test).select("id", "lastupdate", "lineid", "delay", "future_delay", "predicted_delay")
 
 
-def travel_time_model(hops: DataFrame, train_share: float = TRAIN_SHARE, min_hops: int = 3) -> DataFrame:
-    """Held-out estimates of travel time between consecutive stops.
+def learn_travel_times(hops: DataFrame, prior_hops: int = 2) -> DataFrame:
+    """Expected travel times learned from ``hops`` (lineid, from_stop, to_stop, hour, travel_ms).
 
-    Travel times are heavy-tailed (a vehicle that waits at a terminus), so the
-    estimate is the median observed travel time of the most specific group with at
-    least ``min_hops`` training hops: (line, from, to, hour), then (line, from, to),
-    then (line, hour), then the line, then all hops.  Medians come from a mergeable
-    quantile sketch, so a busy group never gathers its hops in one task.  ``hops`` has lineid, from_stop,
-    to_stop, travel_ms and arrived_at (time of the later arrival).
+    One row per group of each level in ``TRAVEL_LEVELS``: ``level``, its keys (null where the
+    level has none) and ``estimate_ms``.  Travel times are heavy-tailed (a vehicle that waits at
+    a terminus), so the estimate is a median; the estimate of the wider group counts as
+    ``prior_hops`` further hops, which steadies groups with few hops and fades with many.
+    The hops of each travel time are counted first, so a busy group is never gathered whole.
+    """
+    counted = hops.groupBy(*TRAVEL_LEVELS[-1], "travel_ms").agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.withColumn("travel_ms", F.col("travel_ms").cast("double"))
+    median = F.percentile("travel_ms", 0.5, F.col("n")).alias("estimate_ms")
+    wider, tables = counted.agg(median), []
+    for level, keys in enumerate(TRAVEL_LEVELS):
+        if level:
+            above = TRAVEL_LEVELS[level - 1]
+            groups = counted.select(*keys).distinct()
+            prior = groups.join(wider, above) if above else groups.withColumn("estimate_ms", wider.scalar())
+            prior = prior.select(*keys, F.col("estimate_ms").alias("travel_ms"), F.lit(prior_hops).cast("bigint").alias("n"))
+            wider = counted.select(*keys, "travel_ms", "n").unionByName(prior).groupBy(*keys).agg(median)
+        tables.append(wider.select(F.lit(level).alias("level"), *[
+            (F.col(k) if k in keys else F.lit(None)).cast("int").alias(k) for k in TRAVEL_LEVELS[-1]], "estimate_ms"))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def predict_travel_times(model: DataFrame, hops: DataFrame) -> DataFrame:
+    """``hops`` with ``predicted_ms``: the estimate of the narrowest learned group each belongs to.
+
+    Always positive; ``DEFAULT_HOP_MS`` where the model has learned nothing.
     """
-    data = hops.withColumn("hour", ((F.col("arrived_at") % F.lit(24 * HOUR_MS)) / F.lit(HOUR_MS)).cast("int"))
+    found = []
+    for level, keys in enumerate(TRAVEL_LEVELS):
+        table = model.where(F.col("level") == level)
+        if keys:
+            hops = hops.join(table.select(*keys, F.col("estimate_ms").alias(f"_m{level}")), keys, "left")
+            found.insert(0, F.col(f"_m{level}"))
+        else:
+            found.append(table.agg(F.max("estimate_ms")).scalar())
+    predicted = F.greatest(F.coalesce(*found, F.lit(DEFAULT_HOP_MS)), F.lit(1.0))
+    return hops.withColumn("predicted_ms", predicted).drop(*[f"_m{i}" for i in range(len(TRAVEL_LEVELS))])
+
+
+def travel_time_model(hops: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Held-out estimates: learn from the first ``train_share`` of the hops by ``arrived_at``, predict the rest."""
+    data = hops.withColumn("hour", utc_hour_of_day("arrived_at"))
     cut = _split_time(data, "arrived_at", train_share)
-    train = data.where(F.col("arrived_at") <= cut)
-    test = data.where(F.col("arrived_at") > cut)
-    levels = [["lineid", "from_stop", "to_stop", "hour"], ["lineid", "from_stop", "to_stop"],
-              ["lineid", "hour"], ["lineid"]]
-    est = test
-    for i, keys in enumerate(levels):
-        table = (train.groupBy(*keys).agg(F.percentile_approx("travel_ms", 0.5, 1000).cast("double").alias(f"_m{i}"),
-                                          F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") >= min_hops).drop("_n"))
-        est = est.join(table, keys, "left")
-    overall = train.agg(F.percentile_approx("travel_ms", 0.5, 1000).cast("double")).scalar()
-    predicted = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))], overall)
-    return est.select("lineid", "from_stop", "to_stop", "hour", "arrived_at", "travel_ms",
-                      predicted.alias("predicted_ms"))
+    return predict_travel_times(learn_travel_times(data.where(F.col("arrived_at") <= cut)),
+                                data.where(F.col("arrived_at") > cut))

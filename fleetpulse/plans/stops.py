@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.timecols import utc_hour_of_day
 from fleetpulse.operators.graph import connected_components, hop_distances
 from fleetpulse.operators.latest import latest_by
 from fleetpulse.operators.sequence import with_previous
@@ -50,12 +51,14 @@ def line_headways(arrivals: DataFrame) -> DataFrame:
 def stop_hops(arrivals: DataFrame) -> DataFrame:
     """Consecutive arrivals of one vehicle on the same known line.
 
-    Columns: lineid, from_stop, to_stop, travel_ms and arrived_at (the later arrival).
+    Columns: id, lineid, from_stop, to_stop, travel_ms, departed_at and arrived_at (the
+    times of the earlier and the later arrival).
     """
     seq = consecutive_arrivals(arrivals)
     return (seq.where(F.col("lineid").isNotNull() & (F.col("lineid") == F.col("prev_lineid")))
-            .select("lineid", F.col("prev_laststopid").alias("from_stop"), F.col("laststopid").alias("to_stop"),
-                    (F.col("arrived_at") - F.col("prev_arrived_at")).alias("travel_ms"), "arrived_at"))
+            .select("id", "lineid", F.col("prev_laststopid").alias("from_stop"), F.col("laststopid").alias("to_stop"),
+                    (F.col("arrived_at") - F.col("prev_arrived_at")).alias("travel_ms"),
+                    F.col("prev_arrived_at").alias("departed_at"), "arrived_at"))
 
 
 def stop_travel_times(arrivals: DataFrame, max_hop_ms: int = MAX_HOP_MS) -> DataFrame:
@@ -66,6 +69,23 @@ def stop_travel_times(arrivals: DataFrame, max_hop_ms: int = MAX_HOP_MS) -> Data
                  F.min(t).alias("min_travel_ms"), F.max(t).alias("max_travel_ms")))
 
 
+def segment_slowdowns(hops: DataFrame, cutoff_ms: int) -> DataFrame:
+    """Per (line, from_stop, to_stop, UTC hour of departure): the median travel time of hops
+    departing from ``cutoff_ms`` on, against that of the earlier ones.
+
+    Groups without hops of both kinds are left out.  ``slowdown`` is the ratio of the
+    medians, null when the usual one is 0.  Exact medians count the hops of each travel
+    time, so a busy group holds at most one counter per millisecond up to the longest hop.
+    """
+    current = F.col("departed_at") >= F.lit(cutoff_ms)
+    found = hops.withColumn("hour", utc_hour_of_day("departed_at")).groupBy("lineid", "from_stop", "to_stop", "hour").agg(
+        F.count(F.when(current, 1)).alias("current_hops"), F.count(F.when(~current, 1)).alias("usual_hops"),
+        F.median(F.when(current, F.col("travel_ms"))).alias("current_ms"),
+        F.median(F.when(~current, F.col("travel_ms"))).alias("usual_ms"))
+    return (found.where((F.col("current_hops") > 0) & (F.col("usual_hops") > 0))
+            .withColumn("slowdown", F.when(F.col("usual_ms") != 0, F.col("current_ms") / F.col("usual_ms"))))
+
+
 def stop_links(arrivals: DataFrame) -> DataFrame:
     """Distinct directed stop links (src, dst) traced by consecutive arrivals on one line."""
     return stop_hops(arrivals).select(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst")).distinct()

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("vehicle_reports", "feed_messages", "capture_lines")
+TABLES = ("vehicle_reports", "feed_messages", "capture_lines", "past_reports")
 
 
 def duck(tables_dir: Path, sql: str) -> list[tuple]:

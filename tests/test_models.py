@@ -62,3 +62,20 @@ def test_travel_time_model_covers_held_out_hops(spark, data_root):
     pred = jobs.travel_time_model(spark, str(data_root / "sf0.01"))
     total, missing = pred.agg(F.count(F.lit(1)), F.count(F.when(F.col("predicted_ms").isNull(), 1))).collect()[0]
     assert total > 50 and missing == 0
+
+
+def test_travel_times_learned_from_past_mornings_beat_the_median(spark, data_root):
+    pred = jobs.travel_time_model(spark, str(data_root / "sf0.01")).toPandas()
+    assert len(pred) > 100 and (pred["predicted_ms"] > 0).all()
+    hops = jobs._past_hops(spark, str(data_root / "sf0.01")).where(F.col("departed_at") < jobs.LATEST_MORNING_MS)
+    median = hops.agg(F.median("travel_ms")).first()[0]
+    error = (pred["travel_ms"] - pred["predicted_ms"]).abs().mean()
+    assert error <= 0.95 * (pred["travel_ms"] - median).abs().mean()
+
+
+def test_hops_like_none_before_get_an_estimate(spark):
+    columns = "lineid int, from_stop int, to_stop int, hour int, travel_ms bigint"
+    hops = spark.createDataFrame([(9, 1, 2, 6, 5)], columns)
+    for seen, want in (([], models.DEFAULT_HOP_MS), ([(7, 1, 2, 6, 40_000)], 40_000.0), ([(7, 1, 2, 6, 0)], 1.0)):
+        model = models.learn_travel_times(spark.createDataFrame(seen, columns))
+        assert models.predict_travel_times(model, hops).first()["predicted_ms"] == want
