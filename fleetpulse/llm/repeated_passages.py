@@ -136,7 +136,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, block: int = 10_000) -> D
     texts = keyed.groupBy("key").agg(F.first("data").alias("data"), F.count(F.lit(1)).alias("copies")).where("copies > 0")
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[bytes] = set()  # a copy of a text that this task has met adds nothing
         for b in batches:
+            b = b[[not (key in seen or seen.add(key)) for key in b["key"]]]
+            if b.empty:
+                continue
             found = [anchors(data, length) for data in b["data"]]
             h, at, first, last = (np.concatenate(column) for column in zip(*found, strict=True))
             owner = np.repeat(np.arange(len(b)), [len(x[0]) for x in found])
@@ -144,12 +148,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, block: int = 10_000) -> D
             same = [xxhash.xxh3_128_digest(texts[o][f : z + length], seed=p - f) for o, p, f, z in zip(owner.tolist(), at.tolist(), first.tolist(), last.tolist(), strict=True)]
             yield pd.DataFrame({"key": b["key"].to_numpy()[owner], "hash": h, "at": at, "first": first, "last": last, "same": same})
 
-    found = stored(texts.select("key", "data").mapInPandas(
+    found = stored(keyed.select("key", "data").mapInPandas(
         find_anchors, "key binary, hash bigint, at bigint, first bigint, last bigint, same binary"), "anchors")
 
+    # Most anchors stand in one place only.  Copies of a text stand in the same place of the same text.
+    place = F.xxhash64("key", "at")
+    repeated = stored(found.groupBy("hash").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one < other").select("hash"), "repeated-hashes")
+    found = stored(found.join(repeated, "hash", "left_semi"), "repeated-anchors")
+
     # Surroundings that are equal as a whole need no comparison, and one of them stands for all in the tables.
-    kinds = stored(found.groupBy("hash", "same").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("one")), "surroundings")
-    equal = (found.join(kinds.where("n > 1").select("hash", "same"), ["hash", "same"])
+    kinds = stored(found.groupBy("hash", "same").agg((F.min(place) < F.max(place)).alias("several"), F.min(F.struct("key", "at", "first", "last")).alias("one")), "surroundings")
+    equal = (found.join(kinds.where("several").select("hash", "same"), ["hash", "same"])
              .select("key", F.col("first").alias("a"), (F.col("last") + length).alias("b")))
     again = kinds.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
     places = (kinds.join(again, "hash").select("one.key", F.struct("hash", "one.at", "one.first", "one.last", "blocks").alias("place"))
