@@ -185,12 +185,12 @@ def avg_current_delay_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ stops
 
 def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stops.stop_arrivals(_active(spark, tables_dir, ["id", "lastupdate", "laststopid", "lineid"]))
+    return stops.bucketed_arrivals(_active(spark, tables_dir, ["id", "lastupdate", "laststopid", "lineid"]))
 
 
 def stop_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals at stops."""
-    return _arrivals(spark, tables_dir)
+    return stops.stop_arrivals(_active(spark, tables_dir, ["id", "lastupdate", "laststopid", "lineid"]))
 
 
 def line_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -533,7 +533,7 @@ def _past_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hops between stops on the stored past mornings."""
     reports = active_reports(read_archive(spark, tables_dir, "past_reports"),
                              ["id", "lastupdate", "laststopid", "lineid"], keep=())
-    return stops.stop_hops(stops.stop_arrivals(reports)).where(F.col("travel_ms") <= stops.MAX_HOP_MS)
+    return stops.stop_hops(stops.bucketed_arrivals(reports)).where(F.col("travel_ms") <= stops.MAX_HOP_MS)
 
 
 def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:

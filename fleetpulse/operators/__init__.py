@@ -5,7 +5,6 @@
 * ``sequence``  per-key ordered operators (previous row, forward fill, newest two
                 distinct values) that stay balanced when one key is very hot.
 * ``graph``     connected components and breadth-first hop counts by iterated joins.
-* ``dedup``     report identity (equal in every attribute field) and its counts.
 """
 
 from fleetpulse.operators.latest import last_seen, latest_by, newest_time

@@ -4,8 +4,8 @@ A plain ``Window.partitionBy(key)`` sends all rows of a key to one task.  One
 key can hold a large share of all rows (trackers that share a placeholder id),
 so these operators partition by ``(key, time bucket)`` instead.  Each bucket is
 ordered locally; what crosses a bucket edge is read from a small table with one
-row per ``(key, bucket)``, whose size per key is bounded by the time span over
-the bucket width, not by the number of rows.
+row per ``(key, bucket)``.  ``split_hot_keys`` cuts crowded buckets into narrower
+ones, so a bucket's rows don't grow with the data; the operators then use its buckets.
 """
 
 from __future__ import annotations
@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 # Width of the time buckets that split one key's rows, in the time column's unit.
 DEFAULT_BUCKET_MS = 600_000
 
-_B = "_seq_bucket"
+# Rows above which a bucket is cut, and how many of the largest buckets may be.
+CROWDED_ROWS = 200
+MOST_CROWDED = 10_000
+
+BUCKET = "_seq_bucket"
+_B = BUCKET
 _RN = "_seq_rn"
 _LAST = "_seq_last"
 _PREV = "_seq_prev"
@@ -29,6 +34,11 @@ def _bucket(time: str, bucket_ms: int) -> Column:
     return F.floor(F.col(time) / F.lit(bucket_ms)).cast("bigint")
 
 
+def _with_bucket(df: DataFrame, time: str, bucket_ms: int) -> DataFrame:
+    """``df`` with its bucket; one that ``split_hot_keys`` gave it stays."""
+    return df if _B in df.columns else df.withColumn(_B, _bucket(time, bucket_ms))
+
+
 def _ordering(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
@@ -50,6 +60,27 @@ def _bucket_on(keys: Sequence[str], aliases: Sequence[str], null_safe: bool) ->
     return cond
 
 
+def split_hot_keys(df: DataFrame, keys: Sequence[str], time: str, bucket_ms: int = DEFAULT_BUCKET_MS,
+                   most_rows: int = CROWDED_ROWS, null_keys: bool = False) -> DataFrame:
+    """Add the column ``BUCKET``: time buckets that are narrower where a key has many rows.
+
+    A bucket of ``bucket_ms`` with more than ``most_rows`` rows is cut into as many equal
+    parts of time as it takes, down to one time unit.  Only the ``MOST_CROWDED`` largest
+    buckets are cut, which bounds the table that every task receives; any other then has
+    less than one in ``MOST_CROWDED`` of all rows.  The column stays through the operators
+    of this module and serves any of them that has the same keys and the same time.
+    """
+    aliases = _key_aliases(keys)
+    crowded = (df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)], _bucket(time, bucket_ms).alias("_seq_rb"))
+               .agg(F.count(F.lit(1)).alias("_seq_n")).where(F.col("_seq_n") > most_rows)
+               .orderBy(F.col("_seq_n").desc(), *aliases, "_seq_rb").limit(MOST_CROWDED))
+    parts = F.least(F.ceil(F.col("_seq_n") / F.lit(most_rows)), F.lit(bucket_ms))
+    part = F.floor(F.pmod(F.col(time), F.lit(bucket_ms)) * parts / F.lit(bucket_ms))
+    rows = df.withColumn(_B, _bucket(time, bucket_ms))
+    return (rows.join(F.broadcast(crowded), _bucket_on(keys, aliases, null_keys), "left")
+            .select(*df.columns, (F.col(_B) * F.lit(bucket_ms) + F.coalesce(part, F.lit(0))).cast("bigint").alias(_B)))
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                   time: str, bucket_ms: int = DEFAULT_BUCKET_MS, prefix: str = "prev_",
                   null_keys: bool = False, distinct: bool = False) -> DataFrame:
@@ -64,7 +95,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     order = list(order)
     carry = list(carry)
     prev_cols = [prefix + c for c in carry]
-    x = df.withColumn(_B, _bucket(time, bucket_ms))
+    columns, df = df.columns, _with_bucket(df, time, bucket_ms)
+    x = df
     if distinct:
         x = x.repartition(*keys, _B).distinct()
     w = Window.partitionBy(*keys, _B).orderBy(*_ordering(order))
@@ -75,14 +107,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     # Last row of every (key, bucket); it precedes the first row of the key's next bucket.
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                       *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])
-    ends = df.withColumn(_B, _bucket(time, bucket_ms)).groupBy(*keys, _B).agg(F.max(packed).alias(_LAST))
+    ends = df.groupBy(*keys, _B).agg(F.max(packed).alias(_LAST))
     aliases = _key_aliases(keys)
     wb = Window.partitionBy(*keys).orderBy(_B)
     carry_in = (ends.select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)],
                             F.lead(_B).over(wb).alias("_seq_rb"), F.col(_LAST).alias(_PREV))
                 .where(F.col("_seq_rb").isNotNull()))
     joined = x.join(carry_in, _bucket_on(keys, aliases, null_keys), "left")
-    return joined.select(*df.columns, *[
+    return joined.select(*columns, *[
         F.when(F.col(_RN) == 1, F.col(f"{_PREV}.c{i}")).otherwise(F.col(f"_seq_lag{i}")).alias(p)
         for i, p in enumerate(prev_cols)])
 
@@ -96,7 +128,8 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], time:
     Used to label runs: mark the first row of each run, then fill the mark forward.
     """
     order = list(order)
-    x = df.withColumn(_B, _bucket(time, bucket_ms))
+    columns, df = df.columns, _with_bucket(df, time, bucket_ms)
+    x = df
     w = (Window.partitionBy(*keys, _B).orderBy(*_ordering(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     x = x.withColumn("_seq_in", F.last(marker, ignorenulls=True).over(w))
@@ -104,14 +137,14 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], time:
     # Per (key, bucket): its last mark, if any; then per bucket the last mark of all earlier buckets.
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col(marker).alias("m"))
     aliases = _key_aliases(keys)
-    per_bucket = (df.withColumn(_B, _bucket(time, bucket_ms)).groupBy(*keys, _B)
+    per_bucket = (df.groupBy(*keys, _B)
                   .agg(F.max(F.when(F.col(marker).isNotNull(), packed)).getField("m").alias(_MARK)))
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry_in = per_bucket.select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)],
                                  F.col(_B).alias("_seq_rb"),
                                  F.last(_MARK, ignorenulls=True).over(wb).alias(_PREV))
     joined = x.join(carry_in, _bucket_on(keys, aliases, null_keys), "left")
-    return joined.select(*df.columns, F.coalesce(F.col("_seq_in"), F.col(_PREV)).alias(out))
+    return joined.select(*columns, F.coalesce(F.col("_seq_in"), F.col(_PREV)).alias(out))
 
 
 def newest_two(df: DataFrame, key: str, time: str, newest: str = "newest",

@@ -16,7 +16,7 @@ from fleetpulse.functions.geo import haversine_km
 from fleetpulse.functions.predicates import ACTIVE_FLAG, INACTIVE_FLAG
 from fleetpulse.functions.timecols import MINUTE_MS, ms_to_timestamp
 from fleetpulse.operators.latest import latest_by
-from fleetpulse.operators.sequence import fill_forward, newest_two, with_previous
+from fleetpulse.operators.sequence import BUCKET, fill_forward, newest_two, split_hot_keys, with_previous
 from fleetpulse.plans.fleet import HORIZON_MS
 
 # Silence that ends a trip, in milliseconds (ten minutes).
@@ -34,7 +34,8 @@ def distinct_times(active: DataFrame) -> DataFrame:
 
 def report_gaps(active: DataFrame) -> DataFrame:
     """Every gap between consecutive distinct report times of a vehicle: id, lastupdate, gap_ms."""
-    seq = with_previous(active.select("id", "lastupdate"), ["id"], ["lastupdate"], ["lastupdate"], "lastupdate",
+    seq = with_previous(split_hot_keys(active.select("id", "lastupdate"), ["id"], "lastupdate"),
+                        ["id"], ["lastupdate"], ["lastupdate"], "lastupdate",
                         distinct=True)
     return seq.where(F.col("prev_lastupdate").isNotNull()).select(
         "id", "lastupdate", (F.col("lastupdate") - F.col("prev_lastupdate")).alias("gap_ms"))
@@ -91,7 +92,8 @@ def vehicle_trips(active: DataFrame, break_ms: int = TRIP_BREAK_MS) -> DataFrame
     One row per trip with its first and last time, the number of distinct times and
     the stop reported at each end (ties at one time: largest stop).
     """
-    times = latest_by(active, ["id", "lastupdate"], [], ["laststopid"])
+    reports = split_hot_keys(active.select("id", "lastupdate", "laststopid"), ["id"], "lastupdate")
+    times = latest_by(reports, ["id", "lastupdate", BUCKET], [], ["laststopid"])
     seq = with_previous(times, ["id"], ["lastupdate"], ["lastupdate"], "lastupdate")
     starts = seq.withColumn("_start", F.when(
         F.col("prev_lastupdate").isNull() | (F.col("lastupdate") - F.col("prev_lastupdate") > break_ms),
@@ -112,7 +114,7 @@ def inactive_transitions(reports: DataFrame) -> DataFrame:
     states = (reports.where(F.col("id").isNotNull() & F.col("lastupdate").isNotNull()
                             & F.col("isinactive").isin(ACTIVE_FLAG, INACTIVE_FLAG))
               .select("id", "lastupdate", (F.col("isinactive") == INACTIVE_FLAG).cast("int").alias("state")))
-    seq = with_previous(states, ["id"], ["lastupdate", "state"], ["lastupdate", "state"], "lastupdate", distinct=True)
+    seq = with_previous(split_hot_keys(states, ["id"], "lastupdate"), ["id"], ["lastupdate", "state"], ["lastupdate", "state"], "lastupdate", distinct=True)
     return seq.where((F.col("state") == 1) & (F.col("prev_state") == 0)).select(
         "id", F.col("prev_lastupdate").alias("last_active"), F.col("lastupdate").alias("first_inactive"))
 
@@ -120,7 +122,7 @@ def inactive_transitions(reports: DataFrame) -> DataFrame:
 def course_assignments(active: DataFrame) -> DataFrame:
     """Periods in which a vehicle served one (line, course): maximal runs of equal pairs."""
     order = ["lastupdate", "lineid", "course"]
-    triples = active.select(*order, "id")
+    triples = split_hot_keys(active.select(*order, "id"), ["id"], "lastupdate")
     seq = with_previous(triples, ["id"], order, ["lastupdate", "lineid", "course"], "lastupdate", distinct=True)
     changed = (F.col("prev_lastupdate").isNull() | ~F.col("lineid").eqNullSafe(F.col("prev_lineid"))
                | ~F.col("course").eqNullSafe(F.col("prev_course")))
@@ -143,7 +145,7 @@ def runs_cut_short(active: DataFrame, break_ms: int = TRIP_BREAK_MS) -> DataFram
     service = ["lineid", "course", "finalstopid"]
     order = ["lastupdate", *service, "laststopid"]
     entries = active.select("id", *order).dropna()
-    seq = with_previous(entries, ["id"], order, ["lastupdate", *service], "lastupdate", distinct=True)
+    seq = with_previous(split_hot_keys(entries, ["id"], "lastupdate"), ["id"], order, ["lastupdate", *service], "lastupdate", distinct=True)
     starts = F.col("prev_lastupdate").isNull() | (F.col("lastupdate") - F.col("prev_lastupdate") > break_ms)
     for c in service:
         starts = starts | (F.col(c) != F.col(f"prev_{c}"))
@@ -162,7 +164,7 @@ def vehicle_distance_travelled(active: DataFrame) -> DataFrame:
     """Per vehicle: number of distinct positions and great-circle distance along them (km)."""
     order = ["lastupdate", "lat", "lng"]
     points = active.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("id", *order)
-    seq = with_previous(points, ["id"], order, ["lat", "lng"], "lastupdate", distinct=True)
+    seq = with_previous(split_hot_keys(points, ["id"], "lastupdate"), ["id"], order, ["lat", "lng"], "lastupdate", distinct=True)
     step = haversine_km(F.col("prev_lat"), F.col("prev_lng"), F.col("lat"), F.col("lng"))
     return seq.groupBy("id").agg(F.count(F.lit(1)).alias("points"),
                                  F.coalesce(F.sum(step), F.lit(0.0)).alias("distance_km"))

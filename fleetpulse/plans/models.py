@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.timecols import utc_hour_of_day
-from fleetpulse.operators.sequence import fill_forward, with_previous
+from fleetpulse.operators.sequence import fill_forward, split_hot_keys, with_previous
 
 # How far ahead the delay is forecast, in milliseconds (five minutes).
 FORECAST_AHEAD_MS = 300_000
@@ -44,7 +44,7 @@ def future_delay(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
     report forward.
     """
     reports = latest_by_time(active)
-    seq = with_previous(reports, ["id"], ["lastupdate"], ["delay"], "lastupdate")
+    seq = with_previous(split_hot_keys(reports, ["id"], "lastupdate"), ["id"], ["lastupdate"], ["delay"], "lastupdate")
     features = seq.select("id", "lastupdate", "lineid", "vtype", "delay",
                           F.coalesce(F.col("delay") - F.col("prev_delay"), F.lit(0.0)).alias("delay_change"))
     real = reports.select("id", (-F.col("lastupdate")).alias("_rt"), F.lit(0).alias("_probe"),
@@ -53,7 +53,8 @@ def future_delay(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
     probes = reports.select("id", (-(F.col("lastupdate") + F.lit(ahead_ms))).alias("_rt"), F.lit(1).alias("_probe"),
                             F.lit(None).cast("struct<t:bigint,d:double>").alias("_mark"),
                             F.col("lastupdate").alias("_origin"))
-    filled = fill_forward(real.unionByName(probes), ["id"], ["_rt", "_probe"], "_rt", "_mark", "_next")
+    merged = split_hot_keys(real.unionByName(probes), ["id"], "_rt")
+    filled = fill_forward(merged, ["id"], ["_rt", "_probe"], "_rt", "_mark", "_next")
     targets = (filled.where((F.col("_probe") == 1) & F.col("_next").isNotNull()
                             & (F.col("_next.t") <= F.col("_origin") + F.lit(ahead_ms + tolerance_ms)))
                .select("id", F.col("_origin").alias("lastupdate"), F.col("_next.d").alias("future_delay")))

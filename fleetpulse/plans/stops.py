@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.timecols import utc_hour_of_day
 from fleetpulse.operators.graph import connected_components, hop_distances
 from fleetpulse.operators.latest import latest_by
-from fleetpulse.operators.sequence import with_previous
+from fleetpulse.operators.sequence import BUCKET, split_hot_keys, with_previous
 
 # Longest time between two arrivals that still counts as one hop, in ms (30 minutes).
 MAX_HOP_MS = 1_800_000
@@ -24,11 +24,16 @@ _ARRIVAL_ORDER = ["arrived_at", "laststopid", "lineid"]
 
 def stop_arrivals(active: DataFrame) -> DataFrame:
     """One row per arrival: id, arrived_at, laststopid, lineid."""
+    return bucketed_arrivals(active).drop(BUCKET)
+
+
+def bucketed_arrivals(active: DataFrame) -> DataFrame:
+    """``stop_arrivals`` with the time buckets of their vehicles, for ``consecutive_arrivals``."""
     order = ["lastupdate", "laststopid", "lineid"]
-    triples = active.where(F.col("laststopid").isNotNull()).select("id", *order)
+    triples = split_hot_keys(active.where(F.col("laststopid").isNotNull()).select("id", *order), ["id"], "lastupdate")
     seq = with_previous(triples, ["id"], order, ["laststopid"], "lastupdate", distinct=True)
     return (seq.where(F.col("prev_laststopid").isNull() | (F.col("laststopid") != F.col("prev_laststopid")))
-            .select("id", F.col("lastupdate").alias("arrived_at"), "laststopid", "lineid"))
+            .select("id", F.col("lastupdate").alias("arrived_at"), "laststopid", "lineid", BUCKET))
 
 
 def consecutive_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -38,7 +43,8 @@ def consecutive_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def line_headways(arrivals: DataFrame) -> DataFrame:
     """Per (line, stop): arrivals and the gaps between successive arrivals of different vehicles."""
-    on_line = arrivals.where(F.col("lineid").isNotNull())
+    # The vehicles' buckets don't order a stop's arrivals; plain ones do, and no stop is hot.
+    on_line = arrivals.where(F.col("lineid").isNotNull()).select("id", *_ARRIVAL_ORDER)
     seq = with_previous(on_line, ["lineid", "laststopid"], ["arrived_at", "id"], ["arrived_at", "id"], "arrived_at")
     headway = F.when(F.col("prev_id").isNotNull() & (F.col("id") != F.col("prev_id")),
                      F.col("arrived_at") - F.col("prev_arrived_at"))
@@ -120,10 +126,11 @@ def delay_growth_by_stop(active: DataFrame, max_hop_ms: int = MAX_HOP_MS) -> Dat
     avg_delay_change, growing_share (share of hops whose delay grew).
     """
     order = ["lastupdate", "laststopid", "lineid"]
-    triples = latest_by(active.where(F.col("laststopid").isNotNull()), ["id", *order], [], ["delay"])
+    reports = split_hot_keys(active.where(F.col("laststopid").isNotNull()).select("id", *order, "delay"), ["id"], "lastupdate")
+    triples = latest_by(reports, ["id", *order, BUCKET], [], ["delay"])
     seq = with_previous(triples, ["id"], order, ["laststopid"], "lastupdate")
     arrivals = (seq.where(F.col("prev_laststopid").isNull() | (F.col("laststopid") != F.col("prev_laststopid")))
-                .select("id", F.col("lastupdate").alias("arrived_at"), "laststopid", "lineid", "delay"))
+                .select("id", F.col("lastupdate").alias("arrived_at"), "laststopid", "lineid", "delay", BUCKET))
     hops = with_previous(arrivals, ["id"], _ARRIVAL_ORDER, [*_ARRIVAL_ORDER, "delay"], "arrived_at")
     change = F.col("delay") - F.col("prev_delay")
     kept = hops.where(F.col("lineid").isNotNull() & (F.col("lineid") == F.col("prev_lineid"))

@@ -12,7 +12,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.sequence import fill_forward, newest_two, running_max_before, with_previous
+from fleetpulse.operators.sequence import BUCKET, fill_forward, newest_two, running_max_before, split_hot_keys, with_previous
 
 
 def _rows(seed: int):
@@ -97,3 +97,18 @@ def test_non_null_keys_path_matches(spark, bucket):
     a = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["t"], "t", bucket_ms=bucket).collect()}
     b = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["t"], "t", bucket_ms=bucket, null_keys=True).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("growth", [1, 8])
+def test_hot_keys_get_narrower_buckets_and_equal_results(spark, growth):
+    # More rows in the same span of time: unsplit, the largest bucket would hold about 60 times ``growth``.
+    data = [(1000 * g + i, k, t, v) for g in range(growth) for i, k, t, v in _rows(400 + g)]
+    df = spark.createDataFrame(data, "i long, k string, t long, v int").withColumn("m", F.when(F.col("v") == 1, F.col("i")))
+    split = split_hot_keys(df, ["k"], "t", bucket_ms=1_000, most_rows=40, null_keys=True)
+    assert split.groupBy("k", BUCKET).count().agg(F.max("count")).first()[0] <= 60
+    order = ["t", "i"]
+    plain, narrow = (
+        {tuple(r) for r in fill_forward(with_previous(x, ["k"], order, order, "t", bucket_ms=1_000, null_keys=True),
+                                        ["k"], order, "t", "m", "run", bucket_ms=1_000, null_keys=True).drop(BUCKET).collect()}
+        for x in (df, split))
+    assert plain == narrow and len(plain) == len(data)
