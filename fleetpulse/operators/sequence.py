@@ -74,11 +74,11 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], time: str, bucket_ms: int
     crowded = (df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)], _bucket(time, bucket_ms).alias("_seq_rb"))
                .agg(F.count(F.lit(1)).alias("_seq_n")).where(F.col("_seq_n") > most_rows)
                .orderBy(F.col("_seq_n").desc(), *aliases, "_seq_rb").limit(MOST_CROWDED))
-    parts = F.least(F.ceil(F.col("_seq_n") / F.lit(most_rows)), F.lit(bucket_ms))
+    parts = F.least(F.ceil(F.coalesce("_seq_n", F.lit(1)) / F.lit(most_rows)), F.lit(bucket_ms))
     part = F.floor(F.pmod(F.col(time), F.lit(bucket_ms)) * parts / F.lit(bucket_ms))
     rows = df.withColumn(_B, _bucket(time, bucket_ms))
     return (rows.join(F.broadcast(crowded), _bucket_on(keys, aliases, null_keys), "left")
-            .select(*df.columns, (F.col(_B) * F.lit(bucket_ms) + F.coalesce(part, F.lit(0))).cast("bigint").alias(_B)))
+            .select(*df.columns, (F.col(_B) * F.lit(bucket_ms) + part).cast("bigint").alias(_B)))
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],

@@ -106,6 +106,7 @@ def test_hot_keys_get_narrower_buckets_and_equal_results(spark, growth):
     df = spark.createDataFrame(data, "i long, k string, t long, v int").withColumn("m", F.when(F.col("v") == 1, F.col("i")))
     split = split_hot_keys(df, ["k"], "t", bucket_ms=1_000, most_rows=40, null_keys=True)
     assert split.groupBy("k", BUCKET).count().agg(F.max("count")).first()[0] <= 60
+    assert split.where("k = 'a'").select(BUCKET).distinct().count() <= 5 * growth  # quiet keys keep wide buckets
     order = ["t", "i"]
     plain, narrow = (
         {tuple(r) for r in fill_forward(with_previous(x, ["k"], order, order, "t", bucket_ms=1_000, null_keys=True),
