@@ -259,6 +259,13 @@ def out_of_order_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.out_of_order_reports(quality.decode_reports(read_feed(spark, tables_dir)))
 
 
+def live_delay_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The average delay shown live at every minute, beside its value once late reports are in."""
+    feed = read_feed(spark, tables_dir)
+    reports = decode_messages(feed, fields=["id", "lastupdate", "delay", "isinactive"], keep=["received_at"]).where(is_active())
+    return history.live_delay_backtest(feed, reports)
+
+
 def top_reporting_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 ids with the most archive rows and their share."""
     return quality.top_reporting_vehicles(flatten_archive(read_archive(spark, tables_dir), ["id"], keep=()))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.geo import haversine_km
 from fleetpulse.functions.predicates import ACTIVE_FLAG, INACTIVE_FLAG
-from fleetpulse.functions.timecols import MINUTE_MS, ms_to_timestamp
+from fleetpulse.functions.timecols import MINUTE_MS, floor_ms, ms_to_timestamp
 from fleetpulse.operators.latest import latest_by
 from fleetpulse.operators.sequence import BUCKET, fill_forward, newest_two, split_hot_keys, with_previous
 from fleetpulse.plans.fleet import HORIZON_MS
@@ -189,3 +189,37 @@ def avg_current_delay_series(active: DataFrame, horizon_ms: int = HORIZON_MS,
     return state.groupBy("m").agg(F.count(F.lit(1)).alias("vehicles"),
                                   F.avg("delay").alias("average_delay")).select(
         ms_to_timestamp("m").alias("minute"), "vehicles", "average_delay")
+
+
+def live_delay_backtest(messages: DataFrame, reports: DataFrame, horizon_ms: int = HORIZON_MS,
+                        step_ms: int = MINUTE_MS) -> DataFrame:
+    """The mean delay a live display showed at every minute, beside its value once late reports are in.
+
+    The clock runs over ``received_at`` of all ``messages``.  At minute m the live view has
+    the active ``reports`` received by then and newer than m - ``horizon_ms``; the settled
+    view has those of the horizon up to m, whenever received.  In each view a vehicle counts
+    with its newest report.  Minutes without vehicles have counts of 0 and null delays.
+    """
+    step = F.lit(step_ms).cast("bigint")
+    received = F.ceil(F.unix_micros("received_at") / F.lit(1000 * step_ms)) * step
+    first = messages.agg(F.min(received)).scalar()
+    last = messages.agg(floor_ms(F.max(F.unix_millis("received_at")), step_ms)).scalar()
+    minutes = messages.sparkSession.range(1).select(first.alias("low"), last.alias("high")).where("low <= high").select(
+        F.explode(F.sequence("low", "high", step)).alias("m"))
+
+    # A time past the clock's end counts as the minute after it, which keeps every span inside the clock.
+    bounded = reports.select("id", "lastupdate", "delay", received.alias("_received"), first.alias("_first"), last.alias("_last")).withColumn(
+        "_t", F.least(F.greatest("lastupdate", F.col("_first") - F.lit(horizon_ms)), F.col("_last") + step))
+    spans = bounded.select(
+        "id", "lastupdate", "delay", F.least(floor_ms(F.col("_t") + F.lit(horizon_ms - 1), step_ms), "_last").alias("_high"),
+        F.explode(F.array(F.struct(F.lit(False).alias("settled"), F.col("_received").alias("low")),
+                          F.struct(F.lit(True).alias("settled"), F.greatest("_first", floor_ms(F.col("_t") + F.lit(step_ms - 1), step_ms)).alias("low")))).alias("_view"))
+    views = spans.select("id", "lastupdate", "delay", "_view.settled", F.explode(
+        F.when(F.col("_view.low") <= F.col("_high"), F.sequence("_view.low", "_high", step))).alias("m"))
+    state, settled = latest_by(views, ["m", "settled", "id"], ["lastupdate"], ["delay"]), F.col("settled")
+    found = state.groupBy("m").agg(
+        F.count(F.when(~settled, 1)).alias("live"), F.avg(F.when(~settled, F.col("delay"))).alias("live_average_delay"),
+        F.count(F.when(settled, 1)).alias("later"), F.avg(F.when(settled, F.col("delay"))).alias("settled_average_delay"))
+    return minutes.join(found, "m", "left").select(
+        ms_to_timestamp("m").alias("minute"), F.coalesce("live", F.lit(0)).alias("live_vehicles"), "live_average_delay",
+        F.coalesce("later", F.lit(0)).alias("settled_vehicles"), "settled_average_delay")
