@@ -1,9 +1,9 @@
 """Main text of web pages by removing what a site repeats on its pages.
 
 Every element subtree of a page is hashed.  Spark counts on how many different pages
-of a host each subtree occurs; those on many of them are the site's template and are
-deleted, wherever they stand.  Text blocks inside the marked article are spared: a
-sentence that an author repeats is content.  Elements that announce themselves as
+of a host each subtree occurs; those on a good part of them are the site's template and
+are deleted.  A marked article, what it holds and what it stands in never count: a site
+may post one article on many pages.  Elements that announce themselves as
 navigation, adverts, forms, comments and the like go too, because a notice may be
 new on every page and a small site has too few pages to count.
 """
@@ -40,14 +40,14 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising adsense spons
                   "newsletter subscribe subscription signup login sidebar rail menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment "
                   "comments disqus replies related recommended share sharing social widget popup modal overlay pagination pager skip toolbar".split())
 ARTICLE_MARKS = frozenset("articlebody article-body article-content entry-content post-content post-body story-body main-content maincontent".split())
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr blockquote pre figcaption caption".split())
 
 
 class Element:
-    __slots__ = ("tag", "dropped", "article", "parts", "at", "digest")
+    __slots__ = ("tag", "dropped", "article", "holds_article", "parts", "at", "digest")
 
     def __init__(self, tag: str, dropped: bool, article: bool, at: int):
         self.tag, self.dropped, self.article, self.at, self.parts, self.digest = tag, dropped, article, at, [], None
+        self.holds_article = article
 
 
 def _kind(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
@@ -86,7 +86,8 @@ def parse(page: str) -> tuple[list[tuple[str, tuple[int, ...], bool, bool]], lis
             e = stack.pop()
             digest = blake2b("\x00".join([e.tag, *e.parts]).encode("utf-8", "replace"), digest_size=8).digest()
             subtrees[e.at] = (int.from_bytes(digest, "little", signed=True),
-                              bool(e.parts) and not (e.tag in TEXT_BLOCKS and (e.article or any(x.article for x in stack))))
+                              bool(e.parts) and not e.holds_article and not any(x.article for x in stack))
+            stack[-1].holds_article |= e.holds_article
             if e.parts:
                 stack[-1].parts.append(digest.hex())
 
@@ -158,10 +159,12 @@ def host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame, many: int = 10) -> DataFrame:
-    """``host`` and ``template``, the hashes of subtrees on at least ``many`` different pages of it.
+def site_templates(pages: DataFrame, many: int = 10, share: float = 0.1) -> DataFrame:
+    """``host`` and ``template``, the hashes of subtrees on at least ``many`` different pages of it
+    and at least ``share`` of them.
 
-    Copies of one page count once, or an article posted many times would count as template.
+    Copies of one page count once.  The share keeps text that a large site posts now and then
+    on pages without a marked article.
     """
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,21 +174,25 @@ def site_templates(pages: DataFrame, many: int = 10) -> DataFrame:
                 if page:
                     _, subtrees = parse(page)
                     whole = int.from_bytes(blake2b(page.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-                    rows += [(name, digest, whole) for digest in {d for d, countable in subtrees if countable}]
-            yield pd.DataFrame(rows, columns=["host", "subtree", "page"])
+                    # The row without a subtree counts the page itself.
+                    rows += [(name, digest, whole) for digest in {None, *(d for d, countable in subtrees if countable)}]
+            yield pd.DataFrame(rows, columns=["host", "subtree", "page"], dtype=object)
 
     found = pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(hashes, "host string, subtree bigint, page bigint")
-    return (found.distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= many)
-            .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    often = found.distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= many)
+    hosts = often.groupBy("host").agg(F.max(F.when(F.col("subtree").isNull(), F.col("n"))).alias("pages"),
+                                      F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "n"))).alias("found"))
+    common = F.filter("found", lambda x: x["n"] >= share * F.col("pages"))
+    return hosts.select("host", F.transform(common, lambda x: x["subtree"]).alias("template"))
 
 
-def extract_text(pages: DataFrame, many: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, many: int = 10, share: float = 0.1) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     Null or empty html gives an empty text; pages without a host share one template.
     """
     # Stored, so that Spark knows the templates' size and sends them to all tasks only if they are small.
-    templates = stored(site_templates(pages, many), "templates")
+    templates = stored(site_templates(pages, many, share), "templates")
     rows = pages.select("page_id", "url", "html", host(F.col("url")).alias("host")).join(templates, "host", "left")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

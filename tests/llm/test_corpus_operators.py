@@ -90,6 +90,17 @@ def test_page_text_drops_everything_but_the_article(spark):
     assert texts[3] == "Story 3" and texts[99] == ""
 
 
+def test_an_article_on_many_pages_of_a_site_is_kept(spark):
+    article = "<article><div><h2>Tides</h2><p>They rise.</p></div><table><tr><td>9:40</table></article>"
+    rows = [(i, "http://h.example/", f"<div><div>Read our terms</div><div>Offer {i}</div><div>{article}</div></div>") for i in range(12)]
+    # Without a marked article, text on 12 of 200 pages isn't the site's template, but text on all of them is.
+    rows += [(100 + i, "http://big.example/", f"<div>Read our terms</div><div>{'Tides rise' if i < 12 else f'Story {i}'}</div><div>Offer {i}</div>")
+             for i in range(200)]
+    texts = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {texts[i] for i in range(12)} == {"Tides\nThey rise.\n9:40"}
+    assert texts[103] == "Tides rise\nOffer 3" and texts[150] == "Story 50\nOffer 50"
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(9)
     word = lambda: "w" + str(rng.randint(0, 5000))
