@@ -171,12 +171,13 @@ def _verify(members: DataFrame, similarity: float, n: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, trees: int = 32, depth: int = 8, recall: float = 0.999,
                     block_texts: int = 500, block_chars: int = 4_000_000) -> DataFrame:
-    """One row per document: ``doc_id``, ``key`` (equal for texts of the same words), ``class_id``,
-    ``class_size`` and ``n_links``.
+    """One row per document: ``doc_id``, ``key`` (equal for texts of the same words), ``class_key``,
+    ``class_id``, ``class_size`` and ``n_links``.
 
     A class holds the documents that links of at least ``similarity`` connect; its id is its
-    smallest doc_id.  ``n_links`` counts the different texts that a text is linked to; copies
-    share theirs.  Texts without words have no links and form one class; a null text is one.
+    smallest doc_id.  Where ids are missing or occur more than once, classes may share an id;
+    ``class_key`` always tells them apart.  ``n_links`` counts the different texts that a text
+    is linked to; copies share theirs.  Texts without words have no links and form one class; a null text is one.
     ``class_id`` is null only where no document of a class has an id.
     """
     keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
@@ -203,16 +204,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, trees:
     copies = keyed.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
     placed = stored(copies.join(classes, "key", "left").join(counts, "key", "left").withColumn("component", F.coalesce("component", "key")), "classes")
     whole = placed.groupBy("component").agg(F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    found = placed.join(whole, "component").select("key", "class_id", "class_size", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
-    return keyed.select("doc_id", "key").join(found, "key").select("doc_id", "key", "class_id", "class_size", "n_links")
+    found = placed.join(whole, "component").select("key", F.col("component").alias("class_key"), "class_id", "class_size",
+                                                   F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    return keyed.select("doc_id", "key").join(found, "key").select("doc_id", "key", "class_key", "class_id", "class_size", "n_links")
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The documents without near-duplicates: of each class the one with the smallest id stays,
-    with the columns of ``docs``."""
-    found = near_duplicates(docs, **options).where("class_size > 1")
-    first = found.where("doc_id <=> class_id").groupBy("class_id").agg(F.min("key").alias("kept_key"))
-    rest = found.alias("f").join(first.alias("k"), F.expr("f.class_id <=> k.class_id")).where("NOT (f.doc_id <=> f.class_id AND f.key = k.kept_key)")
-    gone = stored(rest.select("f.doc_id", "f.key").distinct(), "near-copies").alias("g")
+    with the columns of ``docs``; one without an id stays only where no document of its class has one."""
+    found = near_duplicates(docs, **options).where("class_size > 1").select("doc_id", "key", "class_key").distinct()
+    found = stored(found, "near-copies")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = found.groupBy("class_key").agg(F.min(rank).alias("first")).select("first.doc_id", "first.key")
     rows = docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("key")).alias("d")
-    return rows.join(gone, F.expr("d.key = g.key AND d.row.doc_id <=> g.doc_id"), "left_anti").select("row.*")
+    same = F.expr("d.key = g.key AND d.row.doc_id <=> g.doc_id")
+    alone = rows.join(found.alias("g"), same, "left_anti").select("row.*")
+    # Copies may share their id too, so the document that stays is picked from its rows.
+    kept = rows.join(first.alias("g"), same, "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row.*")
+    return alone.union(kept)

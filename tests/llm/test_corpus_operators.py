@@ -125,6 +125,18 @@ def test_near_duplicates_match_brute_force(spark):
         assert rows["n_links"].tolist() == links
 
 
+@pytest.mark.parametrize("ids", [[None] * 7, [1, 2, 1, 3, 1, 1, 4], [5, None, 5, 5, None, None, None]])
+def test_one_document_of_each_class_stays_whatever_its_ids(spark, ids):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    texts = [one, one + " end", two, two + " end", two, three, three]
+    docs = spark.createDataFrame([(i, t, None, "s", None, 7, "k") for i, t in zip(ids, texts, strict=True)], DOCS)
+    kept = near_duplicates.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["text"][0] for r in kept.collect()) == ["a", "b", "c"]
+    classes = near_duplicates.near_duplicates(docs).groupBy("class_key").count().toPandas()
+    assert sorted(classes["count"]) == [2, 2, 3]
+
+
 @pytest.mark.parametrize("block", [10_000, 4])
 def test_repeated_passages_match_brute_force(spark, block):
     rng, length = random.Random(2), 60
