@@ -19,7 +19,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """``text`` and ``label`` of at most ``most`` labelled documents that aren't held out.
+    """``doc_id``, ``text`` and ``label`` of at most ``most`` labelled documents that aren't held out.
 
     The sample is the same on every run.  An id with several labels counts with the larger.
     """
@@ -28,7 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     # At most ``most`` ids: small enough for every task.
     found = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    return found.dropDuplicates(["doc_id"]).select("text", "label")
+    return found.dropDuplicates(["doc_id"]).select("doc_id", "text", "label")
 
 
 def tidy(path: tuple[tuple[int, bool, float], ...]) -> tuple[tuple[int, bool, float], ...]:

@@ -117,12 +117,16 @@ def fit(texts: list[str], toxic: np.ndarray, trees: int = 60, depth: int = 3, se
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, most_chars: int = 50_000_000) -> ToxicityModel:
-    """Fit on at most ``most`` labelled documents that together have at most ``most_chars`` characters."""
+    """Fit on at most ``most`` labelled documents that together have at most ``most_chars`` characters.
+
+    They are taken in the order of their ids' hashes; a text that no longer fits is passed over.
+    """
     rows, texts, toxic, held = labelled_sample(docs, labels, "toxic", most), [], [], 0
-    for row in rows.toLocalIterator():
-        held += len(row["text"] or "")
-        if held > most_chars:
-            break
+    for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
+        size = len(row["text"] or "")
+        if held + size > most_chars:
+            continue
+        held += size
         texts.append(row["text"] or "")
         toxic.append(row["label"] == 1)
     return fit(texts, np.array(toxic, bool))

@@ -166,6 +166,16 @@ def test_learned_models_hold_on_unseen_documents(spark, data_root):
     assert (judged["kept"] == (judged["quality"] == 1)).mean() > 0.98
 
 
+def test_long_texts_do_not_end_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: texts)
+    docs = documents(spark, ["long " * 500 if i % 3 == 0 else f"text {i}" for i in range(60)])
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(60)], "doc_id long, quality int, toxic int")
+    texts = toxicity.train(docs, labels, most_chars=1000)
+    short = [r["text"] for r in docs.where(~toxicity.held_out(docs["doc_id"])).collect() if len(r["text"]) < 1000]
+    assert sorted(texts) == sorted(short)
+    assert toxicity.train(docs.repartition(5), labels, most_chars=1000) == texts
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, labels = documents(spark, ["x"]).limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
