@@ -1,9 +1,9 @@
 """Similarity join of documents by the Jaccard similarity of their word n-grams.
 
-A MinHash LSH forest finds candidates: each tree orders documents by a row of minimum
-hashes, and two documents meet in a tree when they share a prefix of it.  Prefixes
-start at full length and are shortened until pairs at the threshold meet in some tree
-with the target recall.  What meets is joined to candidate groups, and inside these
+MinHash bands of one fixed length find candidates: each tree has a row of minimum hashes,
+and two documents meet in a tree when they share its prefix.  The length is the longest
+with which pairs at the threshold meet in some tree with the target recall; it follows
+from the threshold alone, not from the documents.  What meets is joined to candidate groups, and inside these
 every pair is verified exactly.  Large groups are verified in pairs of bounded blocks,
 so neither a task nor the output grows with the square of a group.
 """
