@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decision_list, exact_dedup, html_text, mixing, near_duplicates, pieces, quality, repeated_passages, toxicity, warc
+from . import decision_list, exact_dedup, html_text, license_scan, mixing, near_duplicates, pieces, quality, repeated_passages, toxicity, warc
 from .common import read_table, shared_folder
 
 
@@ -69,3 +69,8 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur again."""
     return repeated_passages.remove_repeats(read_table(spark, root, "documents")).drop("kept")
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices found in every document."""
+    return license_scan.license_labels(read_table(spark, root, "documents"))
