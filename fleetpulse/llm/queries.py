@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decision_list, exact_dedup, html_text, license_scan, mixing, near_duplicates, pieces, quality, repeated_passages, toxicity, warc
+from . import decision_list, exact_dedup, html_text, license_scan, mixing, near_duplicates, pieces, quality, repeated_passages, token_alignment, toxicity, warc
 from .common import read_table, shared_folder
 
 
@@ -74,3 +74,9 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices found in every document."""
     return license_scan.license_labels(read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    return token_alignment.align_tokens(read_table(spark, root, "documents"),
+                                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), piece_model())
