@@ -9,8 +9,6 @@ from ``fleetpulse.session.work_dir``.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,6 +196,11 @@ def line_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stops.line_headways(_arrivals(spark, tables_dir))
 
 
+def vehicle_bunching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that followed another of their route closely over several stops."""
+    return stops.vehicle_bunching(_active(spark, tables_dir, ["id", "lastupdate", "laststopid", "routeid"]))
+
+
 def stop_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Travel time between consecutive stops."""
     return stops.stop_travel_times(_arrivals(spark, tables_dir))
@@ -475,44 +478,21 @@ def stream_vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_vehicle_trips(spark, f"{root}/out")
 
 
-# A replay ends when the stored feed does, so every vehicle then falls silent; a short
-# wall-clock threshold lets each raise its alert before the replay stops.
-REPLAY_SILENCE_MS = 2_000
+def stream_stop_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live: arrivals at stops, each with the headway to the vehicle before it."""
+    root, _ = _replay(spark, tables_dir, "stream_stop_arrivals",
+                      lambda feed, r: live.stop_arrivals_stream(feed, f"{r}/out", f"{r}/checkpoint", trigger=live.REPLAY))
+    return live.read_stop_arrivals(spark, f"{root}/out")
 
 
 def stream_stale_vehicle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the feed through the silence watch and stop once every vehicle has gone quiet.
-
-    Wall-clock timeouts keep a stream scheduling batches, so the replay runs on a
-    short trigger and is stopped when no input has arrived for a few thresholds.
-    """
-    root = work_dir(spark, "stream_stale_vehicle_alerts", fresh=True)
-    q = live.stale_vehicle_alerts_stream(read_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint",
-                                         threshold_ms=REPLAY_SILENCE_MS, trigger={"processingTime": "1 second"})
-    _stop_when_quiet(q, quiet_s=3 * REPLAY_SILENCE_MS / 1000 + 2)
+    """Live: vehicles that sent nothing for over ten minutes, by the feed's own clock."""
+    root, _ = _replay(spark, tables_dir, "stream_stale_vehicle_alerts",
+                      lambda feed, r: live.stale_vehicle_alerts_stream(feed, f"{r}/out", f"{r}/checkpoint",
+                                                                       trigger=live.REPLAY))
     return live.read_stale_vehicle_alerts(spark, f"{root}/out")
 
 
-def _stop_when_quiet(q, quiet_s: float) -> None:
-    """Stop ``q`` between two batches, once ``quiet_s`` seconds have passed since a batch with input ended."""
-    last_input = None
-    seen = -1
-    while q.isActive:
-        time.sleep(0.2)
-        # Read before the progress: if no batch runs now, the progress covers the last one.
-        running = q.status["isTriggerActive"]
-        p = q.lastProgress
-        if p and p["batchId"] != seen:
-            seen = p["batchId"]
-            if p["numInputRows"] > 0 or last_input is None:
-                last_input = time.time()
-        if not running and last_input is not None and time.time() - last_input > quiet_s:
-            break
-    q.stop()
-    if q.exception() is not None:
-        raise RuntimeError(f"stale vehicle alerts failed: {q.exception()}")
-
-
 def stream_report_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live: each distinct report landed once into the report table."""
     root, _ = _replay(spark, tables_dir, "stream_report_landing",

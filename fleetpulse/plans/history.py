@@ -105,6 +105,27 @@ def vehicle_trips(active: DataFrame, break_ms: int = TRIP_BREAK_MS) -> DataFrame
         F.max(F.struct("lastupdate", "laststopid")).getField("laststopid").alias("last_stop"))
 
 
+def hourly_trips(times: DataFrame, break_ms: int = TRIP_BREAK_MS) -> DataFrame:
+    """Trips inside each (id, hour) of distinct report times: id, hour, trip_start, trip_end, reports."""
+    pieces = times.select("id", "hour", F.col("lastupdate").alias("trip_start"), F.col("lastupdate").alias("trip_end"),
+                          F.lit(1).cast("long").alias("reports"))
+    return _joined_trips(pieces, ["id", "hour"], break_ms)
+
+
+def join_trips(pieces: DataFrame, break_ms: int = TRIP_BREAK_MS) -> DataFrame:
+    """Whole trips from each vehicle's pieces, which don't overlap: id, trip_start, trip_end, reports."""
+    return _joined_trips(pieces, ["id"], break_ms)
+
+
+def _joined_trips(pieces: DataFrame, keys: list[str], break_ms: int) -> DataFrame:
+    seq = with_previous(split_hot_keys(pieces, keys, "trip_start"), keys, ["trip_start"], ["trip_end"], "trip_start")
+    goes_on = F.col("trip_start") - F.col("prev_trip_end") <= break_ms
+    marked = seq.withColumn("_start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("trip_start")))
+    return (fill_forward(marked, keys, ["trip_start"], "trip_start", "_start", "_first").groupBy(*keys, "_first")
+            .agg(F.max("trip_end").alias("trip_end"), F.sum("reports").alias("reports"))
+            .select(*keys, F.col("_first").alias("trip_start"), "trip_end", "reports"))
+
+
 def inactive_transitions(reports: DataFrame) -> DataFrame:
     """Each change from active to inactive: last active time and first inactive time.
 

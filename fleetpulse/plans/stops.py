@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.timecols import utc_hour_of_day
 from fleetpulse.operators.graph import connected_components, hop_distances
 from fleetpulse.operators.latest import latest_by
-from fleetpulse.operators.sequence import BUCKET, split_hot_keys, with_previous
+from fleetpulse.operators.nearest import with_nearest_other
+from fleetpulse.operators.sequence import BUCKET, fill_forward, split_hot_keys, with_previous
 
 # Longest time between two arrivals that still counts as one hop, in ms (30 minutes).
 MAX_HOP_MS = 1_800_000
@@ -41,6 +42,27 @@ def consecutive_arrivals(arrivals: DataFrame) -> DataFrame:
     return with_previous(arrivals, ["id"], _ARRIVAL_ORDER, _ARRIVAL_ORDER, "arrived_at")
 
 
+def hourly_stop_changes(triples: DataFrame) -> DataFrame:
+    """Of distinct (id, lastupdate, laststopid, lineid) triples, those that change the stop inside their (id, hour)."""
+    order = ["lastupdate", "laststopid", "lineid"]
+    keys = ["id", "hour"]
+    seq = with_previous(split_hot_keys(triples.select(*keys, *order), keys, "lastupdate"), keys, order, ["laststopid"], "lastupdate")
+    return seq.where(F.col("prev_laststopid").isNull() | (F.col("laststopid") != F.col("prev_laststopid"))).select(*keys, *order)
+
+
+def arrivals_with_headways(changes: DataFrame) -> DataFrame:
+    """Arrivals from stop changes, each with the time since the one before it at the same line and stop.
+
+    ``headway_ms`` is null for the first arrival there, after one of the same vehicle, and without a line.
+    """
+    arrivals = stop_arrivals(changes)
+    seq = with_previous(split_hot_keys(arrivals, ["lineid", "laststopid"], "arrived_at", null_keys=True), ["lineid", "laststopid"],
+                        ["arrived_at", "id"], ["arrived_at", "id"], "arrived_at", null_keys=True)
+    other = F.col("lineid").isNotNull() & (F.col("id") != F.col("prev_id"))
+    return seq.select("id", "arrived_at", "laststopid", "lineid",
+                      F.when(other, F.col("arrived_at") - F.col("prev_arrived_at")).alias("headway_ms"))
+
+
 def line_headways(arrivals: DataFrame) -> DataFrame:
     """Per (line, stop): arrivals and the gaps between successive arrivals of different vehicles."""
     # The vehicles' buckets don't order a stop's arrivals; plain ones do, and no stop is hot.
@@ -139,3 +161,27 @@ def delay_growth_by_stop(active: DataFrame, max_hop_ms: int = MAX_HOP_MS) -> Dat
                         F.col("laststopid").alias("to_stop")).agg(
         F.count(F.lit(1)).alias("hops"), F.avg(change).alias("avg_delay_change"),
         (F.count(F.when(change > 0, 1)) / F.count(F.lit(1))).alias("growing_share"))
+
+
+def vehicle_bunching(active: DataFrame, within_ms: int = 120_000, least_stops: int = 3) -> DataFrame:
+    """Where a vehicle follows another of its route closely over at least ``least_stops`` stops.
+
+    An arrival's leader is the last other vehicle of the route at that stop, at most ``within_ms`` before.
+    A bunch is a maximal sequence of a vehicle's arrivals with one route and one leader: id, leader_id,
+    routeid, started_at, ended_at, stops and min_gap_ms, the closest it came.
+    """
+    order = ["lastupdate", "laststopid", "routeid"]
+    known = active.where(F.col("laststopid").isNotNull() & F.col("routeid").isNotNull()).select("id", *order)
+    seq = with_previous(split_hot_keys(known, ["id"], "lastupdate"), ["id"], order, ["laststopid", "routeid"], "lastupdate", distinct=True)
+    moved = F.col("prev_laststopid").isNull() | (F.col("laststopid") != F.col("prev_laststopid")) | (F.col("routeid") != F.col("prev_routeid"))
+    arrivals = with_nearest_other(seq.where(moved).select("id", *order, BUCKET), ["routeid", "laststopid"], "id", "lastupdate",
+                                  within_ms, "leader_id", "behind_ms")
+    seq = with_previous(arrivals, ["id"], order, ["routeid", "leader_id"], "lastupdate")
+    goes_on = F.coalesce((F.col("leader_id") == F.col("prev_leader_id")) & (F.col("routeid") == F.col("prev_routeid")), F.lit(False))
+    led = seq.withColumn("first", F.when(~goes_on, F.struct(*order))).where(F.col("leader_id").isNotNull())
+    return (fill_forward(led, ["id"], order, "lastupdate", "first", "bunch")
+            .groupBy("id", "bunch", "leader_id", "routeid")
+            .agg(F.min("lastupdate").alias("started_at"), F.max("lastupdate").alias("ended_at"),
+                 F.count(F.lit(1)).alias("stops"), F.min("behind_ms").alias("min_gap_ms"))
+            .where(F.col("stops") >= least_stops)
+            .select("id", "started_at", "leader_id", "routeid", "ended_at", "stops", "min_gap_ms"))

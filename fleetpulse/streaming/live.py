@@ -14,13 +14,12 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetpulse.functions.predicates import heads_north, is_active, is_delayed
 from fleetpulse.functions.timecols import floor_ms, ms_to_date, ms_to_timestamp
 from fleetpulse.operators.latest import latest_by
-from fleetpulse.operators.sequence import newest_two
-from fleetpulse.plans import fleet
+from fleetpulse.operators.sequence import newest_two, with_previous
+from fleetpulse.plans import fleet, history, stops
 from fleetpulse.plans.history import TRIP_BREAK_MS
 from fleetpulse.plans.quality import invalid_messages
 from fleetpulse.schema import ATTRIBUTE_FIELDS
@@ -28,19 +27,13 @@ from fleetpulse.sources.capture import capture_line
 from fleetpulse.sources.decode import decode_messages
 from fleetpulse.streaming.sinks import (
     ChangelogWriter,
+    HourlyWriter,
     SnapshotWriter,
     latest_snapshot_id,
     read_changelog,
+    read_hours,
     read_latest_snapshot,
 )
-from fleetpulse.streaming.state_functions import (
-    ALERT_OUTPUT,
-    ALERT_STATE,
-    TRIP_OUTPUT,
-    TRIP_STATE,
-    stale_watch,
-    trip_updater,
-)
 
 LIVE = {"processingTime": "10 seconds"}
 REPLAY = {"availableNow": True}
@@ -293,44 +286,114 @@ def read_line_delay_windows(spark: SparkSession, out: str) -> DataFrame:
                       F.when(F.col("delay_n") > 0, F.col("delay_sum") / F.col("delay_n")).alias("avg_delay"))
 
 
-def _fold_trips(log: DataFrame) -> DataFrame:
-    cur = latest_by(log, ["id", "trip_start"], ["version"], ["trip_end", "reports", "deleted", "batch_id"])
-    return cur.where(~F.col("deleted")).select(*log.columns)
-
-
 def vehicle_trips_stream(feed: DataFrame, out: str, checkpoint: str, break_ms: int = TRIP_BREAK_MS,
                          trigger: dict = LIVE, name: str | None = None, compact_every: int = 100) -> StreamingQuery:
     """Split each vehicle's distinct active report times into trips at silences above ``break_ms``.
 
-    Per vehicle the state holds its trips (start, end, count).  Each batch's new
-    distinct times (deduplicated in the state store) are merged in; a late time that
-    bridges two trips merges them, and the replaced trip is emitted as deleted.
+    Every batch brings the trips inside the hours that it touches up to date; reading joins trips that
+    go on from one hour to the next, so a late time that bridges two trips merges them.
     """
-    times = active_stream(feed, ["id", "lastupdate"]).dropDuplicates(["id", "lastupdate"])
-    trips = times.groupBy("id").applyInPandasWithState(
-        trip_updater(break_ms), TRIP_OUTPUT, TRIP_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = trips.writeStream.outputMode("update").foreachBatch(ChangelogWriter(out, _fold_trips, compact_every))
+    def trips(times: DataFrame) -> DataFrame:
+        return history.hourly_trips(times, break_ms)
+
+    writer = active_stream(feed, ["id", "lastupdate"]).writeStream.foreachBatch(HourlyWriter(out, trips, compact_every))
     return _start(writer, checkpoint, trigger, name)
 
 
-def read_vehicle_trips(spark: SparkSession, out: str) -> DataFrame:
-    """Current trips: newest changelog row per (id, trip_start) that is not deleted."""
-    empty = spark.createDataFrame([], TRIP_OUTPUT)
-    log = read_changelog(spark, out, empty)
-    cur = latest_by(log, ["id", "trip_start"], ["version"], ["trip_end", "reports", "deleted"])
-    return cur.where(~F.col("deleted")).select("id", "trip_start", "trip_end", "reports")
+def read_vehicle_trips(spark: SparkSession, out: str, break_ms: int = TRIP_BREAK_MS) -> DataFrame:
+    """Current trips: id, trip_start, trip_end, reports."""
+    empty = spark.createDataFrame([], "id string, hour long, trip_start long, trip_end long, reports long")
+    return history.join_trips(read_hours(spark, out, empty), break_ms)
+
+
+def stop_arrivals_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict = LIVE,
+                         name: str | None = None, compact_every: int = 100) -> StreamingQuery:
+    """Keep the arrivals of all vehicles at stops up to date, for headways and each vehicle's last stop.
+
+    Every batch finds the stop changes inside the hours that it touches anew, so a late report corrects
+    its vehicle's arrivals; reading orders them by vehicle and by stop, which corrects headways too.
+    """
+    rows = active_stream(feed, ["id", "lastupdate", "laststopid", "lineid"]).where(F.col("laststopid").isNotNull())
+    writer = rows.writeStream.foreachBatch(HourlyWriter(out, stops.hourly_stop_changes, compact_every))
+    return _start(writer, checkpoint, trigger, name)
+
+
+def _stop_changes(spark: SparkSession, out: str) -> DataFrame:
+    return read_hours(spark, out, spark.createDataFrame([], "id string, hour long, lastupdate long, laststopid int, lineid int"))
+
+
+def read_stop_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    """Current arrivals: id, arrived_at, laststopid, lineid, headway_ms."""
+    return stops.arrivals_with_headways(_stop_changes(spark, out))
+
+
+def read_last_stops(spark: SparkSession, out: str) -> DataFrame:
+    """Each vehicle's last stop and when it arrived there: id, laststopid, lineid, arrived_at."""
+    arrivals = stops.stop_arrivals(_stop_changes(spark, out))
+    return latest_by(arrivals, ["id"], ["arrived_at", "laststopid", "lineid"], []).select("id", "laststopid", "lineid", "arrived_at")
+
+
+# ---------------------------------------------------------------- alerts
+
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """A feed without messages that tells the time every second."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return ticks.select(F.lit(None).cast("long").alias("msg_id"), F.col("timestamp").alias("received_at"),
+                        F.lit(None).cast("string").alias("value"))
+
+
+class _SilenceWatch:
+    """Finds vehicles that stopped reporting, by a clock that every message moves on.
+
+    Batch N reads the newest committed state below N: the clock, and each vehicle's last arrival with
+    whether its silence was alerted.  It writes ``alerts/batch_id=N`` and ``state/batch=N``, so a retried
+    batch writes the same files and no alert is raised twice.
+    """
+
+    def __init__(self, out: str, threshold_ms: int):
+        self.state_path = f"{out}/state"
+        self.state = SnapshotWriter(self.state_path)
+        self.alerts = ChangelogWriter(f"{out}/alerts")
+        self.threshold = threshold_ms * 1000
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Rows without a vehicle only move the clock on.
+        known = batch.select("id", "at", F.lit(False).alias("alerted"))
+        before = latest_snapshot_id(spark, self.state_path, below=batch_id)
+        if before is not None:
+            known = known.union(spark.read.parquet(f"{self.state_path}/batch={before}"))
+        known = known.groupBy("id", "at").agg(F.max("alerted").alias("alerted")).persist()
+        try:
+            now = known.agg(F.max("at")).first()[0]
+            seen = known.where(F.col("id").isNotNull())
+            last = seen.groupBy("id").agg(F.max(F.struct("at", "alerted")).alias("last")).select("id", "last.*")
+            overdue = F.lit(now) - F.col("at") > self.threshold
+            gaps = with_previous(seen, ["id"], ["at"], ["at", "alerted"], "at", self.threshold)
+            ended = gaps.where((F.col("at") - F.col("prev_at") > self.threshold) & ~F.col("prev_alerted")).select("id", F.col("prev_at").alias("at"))
+            due = ended.union(last.where(overdue & ~F.col("alerted")).select("id", "at"))
+            self.alerts(due.select("id", F.timestamp_micros("at").alias("silent_since")), batch_id)
+            clock = spark.range(1).select(F.lit(None).cast("string").alias("id"), F.lit(now).alias("at"), F.lit(False).alias("alerted"))
+            self.state(last.select("id", "at", (F.col("alerted") | overdue).alias("alerted")).union(clock), batch_id)
+        finally:
+            known.unpersist()
 
 
 def stale_vehicle_alerts_stream(feed: DataFrame, out: str, checkpoint: str, threshold_ms: int = 600_000,
                                 trigger: dict = LIVE, name: str | None = None) -> StreamingQuery:
-    """Alert once when an active vehicle has sent nothing for ``threshold_ms`` of wall-clock time."""
-    rows = active_stream(feed, ["id", "lastupdate"])
-    alerts = rows.groupBy("id").applyInPandasWithState(
-        stale_watch(threshold_ms), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
-    writer = alerts.writeStream.outputMode("append").foreachBatch(ChangelogWriter(out))
+    """Alert once when an active vehicle has sent nothing for more than ``threshold_ms``.
+
+    The clock is the newest ``received_at`` of any message, usable or not, so a stored feed raises the
+    alerts that were due while it was recorded, however it is cut into batches.  For a live feed, pass
+    ``feed.union(clock_ticks(spark))``: the clock then moves on when no message arrives.
+    """
+    rows = decoded_stream(feed, ["id", "lastupdate", "isinactive"], keep=("received_at",))
+    watched = rows.select(F.when(is_active(), F.col("id")).alias("id"), F.unix_micros("received_at").alias("at")).where(F.col("at").isNotNull())
+    writer = watched.writeStream.outputMode("append").foreachBatch(_SilenceWatch(out, threshold_ms))
     return _start(writer, checkpoint, trigger, name)
 
 
 def read_stale_vehicle_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """All alerts raised so far."""
-    return read_changelog(spark, out, spark.createDataFrame([], ALERT_OUTPUT)).drop("batch_id")
+    """All alerts raised so far: the vehicle and the arrival of its last report before the silence."""
+    empty = spark.createDataFrame([], "id string, silent_since timestamp")
+    return read_changelog(spark, f"{out}/alerts", empty).drop("batch_id")

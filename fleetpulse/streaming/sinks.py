@@ -111,3 +111,47 @@ def read_changelog(spark: SparkSession, path: str, empty: DataFrame, upto: int |
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+HOUR_MS = 3_600_000
+
+
+class HourlyWriter:
+    """``foreachBatch`` callback that keeps, per vehicle and hour of report time, a summary of its reports.
+
+    A batch appends its distinct rows (``id``, ``lastupdate``, ...) to the rows of their hours and
+    summarises again each vehicle's hours that it touched, with all rows they have by now.  A late report
+    thus costs its own hour, and one busy id is spread over its hours.  ``summarise`` takes rows with
+    ``id`` and ``hour`` and keeps both columns; it must return at least one row for each pair.
+
+    A retried batch writes the same folders again.  Readers join the hours.
+    """
+
+    def __init__(self, path: str, summarise: Callable[[DataFrame], DataFrame], compact_every: int = 100):
+        self.rows = f"{path.rstrip('/')}/rows"
+        self.summarise = summarise
+        self.log = ChangelogWriter(f"{path.rstrip('/')}/hours", newest_hours, compact_every)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = (batch.distinct().withColumn("hour", F.floor(F.col("lastupdate") / F.lit(HOUR_MS)).cast("long"))
+               .withColumn("batch_id", F.lit(batch_id)))
+        (new.write.partitionBy("hour", "batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .parquet(self.rows))
+        stored = spark.read.schema(new.schema).parquet(self.rows).where(F.col("batch_id") <= batch_id)
+        touched = stored.where(F.col("batch_id") == batch_id).select("id", "hour").distinct()
+        # Only the folders of the touched hours are listed and read; there are no more of them than hours.
+        hours = [r["hour"] for r in touched.select("hour").distinct().collect()]
+        again = stored.where(F.col("hour").isin(hours)).join(touched, ["id", "hour"], "left_semi").drop("batch_id").distinct()
+        self.log(self.summarise(again), batch_id)
+
+
+def newest_hours(log: DataFrame) -> DataFrame:
+    """Of each vehicle's hour, the rows of the batch that summarised it last."""
+    last = log.groupBy("id", "hour").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(last, ["id", "hour", "batch_id"], "left_semi")
+
+
+def read_hours(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The current summaries that an ``HourlyWriter`` keeps under ``path``."""
+    return newest_hours(read_changelog(spark, f"{path.rstrip('/')}/hours", empty)).drop("batch_id")

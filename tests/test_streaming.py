@@ -7,6 +7,13 @@ the job's output with the batch query over all messages added so far.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import subprocess
+import sys
+import time
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -20,21 +27,22 @@ from fleetpulse.sources.capture import capture_scan, read_capture_files
 from fleetpulse.functions.predicates import is_active
 from fleetpulse.functions.timecols import ms_to_date
 from fleetpulse.streaming import live
-from oracle import assert_same, rows
+from fleetpulse.plans.sqltext import expected_sql
+from oracle import assert_same, duck, rows
 
 PARTS = 4
 
 
-def _split_feed(src, dst):
-    table = pq.read_table(src).sort_by("msg_id")
+def _split_feed(src, dst, order):
+    table = pq.read_table(src).sort_by(order)
     step = -(-table.num_rows // PARTS)
     dst.mkdir()
     return [(table.slice(i * step, step), dst / f"part-{i:03d}.parquet") for i in range(PARTS)]
 
 
-def _steps(spark, data_root, scratch, start):
+def _steps(spark, data_root, scratch, start, order="msg_id"):
     """Yield (messages so far, output folder) after each added file and restarted run."""
-    chunks = _split_feed(data_root / "odd" / "feed_messages.parquet", scratch / "feed")
+    chunks = _split_feed(data_root / "odd" / "feed_messages.parquet", scratch / "feed", order)
     out, ckpt = str(scratch / "out"), str(scratch / "checkpoint")
     for i, (table, path) in enumerate(chunks):
         pq.write_table(table, path)
@@ -93,6 +101,69 @@ def test_vehicle_trips_follow_every_batch(spark, data_root, scratch):
         assert_same(rows(live.read_vehicle_trips(spark, out)), rows(want))
 
 
+def test_stop_arrivals_follow_every_batch(spark, data_root, scratch):
+    start = lambda s, o, c: live.stop_arrivals_stream(s, o, c, trigger=live.REPLAY, compact_every=2)
+    for feed, out in _steps(spark, data_root, scratch, start):
+        got = rows(live.read_stop_arrivals(spark, out))
+        feed.toPandas().to_parquet(scratch / "feed_messages.parquet")
+        assert_same(got, duck(scratch, expected_sql("stream_stop_arrivals")))
+        last = {}
+        for vehicle, at, stop, *_ in got:
+            last[vehicle] = max(last.get(vehicle, (at, stop)), (at, stop))
+        assert {r["id"]: (r["arrived_at"], r["laststopid"]) for r in live.read_last_stops(spark, out).collect()} == last
+
+
+def test_silence_is_alerted_once_however_the_feed_is_cut(spark, data_root, scratch):
+    start = lambda s, o, c: live.stale_vehicle_alerts_stream(s, o, c, trigger=live.REPLAY)
+    for feed, out in _steps(spark, data_root, scratch, start, order="received_at"):
+        feed.toPandas().to_parquet(scratch / "feed_messages.parquet")
+        want = duck(scratch, expected_sql("stream_stale_vehicle_alerts"))
+        assert want
+        assert_same(rows(live.read_stale_vehicle_alerts(spark, out)), want)
+
+
+def test_silence_is_alerted_without_further_messages(spark, scratch):
+    # A made-up report that arrives now and is the last one.
+    value = '{"attributes": {"id": "7", "isinactive": "false", "lastupdate": 1}}'
+    (scratch / "feed").mkdir()
+    now = dt.datetime.now(dt.timezone.utc)
+    pq.write_table(pa.table({"msg_id": [1], "received_at": pa.array([now], pa.timestamp("us", "UTC")), "value": [value]}), scratch / "feed" / "a.parquet")
+    feed = read_feed_stream(spark, str(scratch / "feed")).union(live.clock_ticks(spark))
+    out = str(scratch / "out")
+    query = live.stale_vehicle_alerts_stream(feed, out, str(scratch / "checkpoint"), threshold_ms=3000, trigger={"processingTime": "1 second"})
+    try:
+        for _ in range(60):
+            time.sleep(1)
+            if found := rows(live.read_stale_vehicle_alerts(spark, out)):
+                break
+        time.sleep(4)
+    finally:
+        query.stop()
+    assert found == rows(live.read_stale_vehicle_alerts(spark, out)) == [("7", now.replace(tzinfo=None))]
+
+
+CONSOLE_JOB = """
+import sys
+from pyspark.sql import SparkSession
+from fleetpulse.plans import fleet
+from fleetpulse.sources.feed import read_feed_stream
+from fleetpulse.streaming import live
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2").getOrCreate()
+ranking = fleet.most_delayed(live.active_stream(read_feed_stream(spark, sys.argv[1]), ["id", "delay", "lastupdate"]))
+live.console_sink(ranking, "complete", sys.argv[2], live.REPLAY).awaitTermination()
+"""
+
+
+def test_console_prints_the_result(spark, data_root, scratch):
+    # Spark prints from its own process, so the job gets one whose output can be read.
+    job = subprocess.run([sys.executable, "-c", CONSOLE_JOB, str(data_root / "odd"), str(scratch / "checkpoint")],
+                         capture_output=True, text=True, timeout=180, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+    stored = spark.read.parquet(str(data_root / "odd" / "feed_messages.parquet"))
+    want = rows(fleet.most_delayed(_active(stored, ["id", "delay", "lastupdate"])))
+    cells = [tuple(c.strip() for c in line.strip("|").split("|")) for line in job.stdout.splitlines() if line.startswith("|")]
+    assert cells == [("id", "lastupdate", "delay"), *(tuple(map(str, r)) for r in want)], job.stderr
+
+
 def test_line_delay_windows_follow_every_batch(spark, data_root, scratch):
     start = lambda s, o, c: live.line_delay_windows_stream(s, o, c, trigger=live.REPLAY, compact_every=3)
     for feed, out in _steps(spark, data_root, scratch, start):
@@ -104,14 +175,16 @@ def test_line_delay_windows_follow_every_batch(spark, data_root, scratch):
         assert_same(rows(live.read_line_delay_windows(spark, out)), rows(want))
 
 
-def test_northbound_emits_each_report_once(spark, data_root, scratch):
+def test_northbound_emits_each_report_once_unless_it_is_late(spark, data_root, scratch):
     start = lambda s, o, c: live.northbound_stream(s, o, c, trigger=live.REPLAY)
+    want, newest, seen = set(), None, -1
     for feed, out in _steps(spark, data_root, scratch, start):
-        got = rows(spark.read.schema("id string, bearing double, lastupdate bigint").parquet(out))
-        want = set(rows(fleet.northbound_vehicles(_active(feed, ["id", "bearing", "lastupdate"]))))
-        assert len(got) == len(set(got))
-        assert set(got) <= want
-        assert len(got) >= 0.9 * len(want)
+        batch = set(rows(fleet.northbound_vehicles(_active(feed.where(F.col("msg_id") > seen), ["id", "bearing", "lastupdate"]))))
+        # Only what is over three minutes older than the newest report of earlier batches is left out.
+        want |= {r for r in batch if newest is None or r[2] >= newest - fleet.HORIZON_MS}
+        newest, seen = max([newest or 0, *(r[2] for r in batch)]), feed.agg(F.max("msg_id")).first()[0]
+        assert_same(rows(spark.read.schema("id string, bearing double, lastupdate bigint").parquet(out)), list(want))
+    assert len(want) > 10
 
 
 def test_report_landing_lands_each_report_once(spark, data_root, scratch):
