@@ -171,7 +171,10 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -
                             rows, held = [], 0
                 yield _frame(rows, names)
 
-    spread = ranges.repartition(F.xxhash64("path", "start"))
+    # Ranges are tiny rows that stand for much work, so their number is set here and not by their size.
+    cut = F.ceil(F.col("length") / split_bytes)
+    tasks = max(1, min(100_000, files.agg(F.sum(cut)).first()[0] or 0))
+    spread = ranges.repartition(int(tasks), F.xxhash64("path", "start"))
     return spread.mapInPandas(read, RECORD)
 
 
