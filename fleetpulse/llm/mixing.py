@@ -92,11 +92,16 @@ def shard_quotas(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
     return tree.select("node.shard", F.inline("node.quota"))
 
 
-def mixing_plan(docs: DataFrame, shards: int = 64, blocks_per_shard: int = 16, split_blocks: int = 32, seed: int = 7,
+def enough_shards(words: int, shard_words: int = 50_000_000, least: int = 64) -> int:
+    """A power of two of shards that hold about ``shard_words`` words at most."""
+    return max(least, 1 << max(0, -(-words // shard_words) - 1).bit_length())
+
+
+def mixing_plan(docs: DataFrame, shards: int | None = None, blocks_per_shard: int = 16, split_blocks: int = 32, seed: int = 7,
                 weights: tuple[float, ...] = WEIGHTS, share: float = 1.0, most_epochs: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
     ``copies`` (times the mix takes it), ``taken`` (words of those copies) and ``shards``
-    (one entry per copy).
+    (one entry per copy).  The number of shards follows from the words, unless it is given.
 
     Documents are taken whole.  A document without words is never taken.  Repeated ids
     are separate documents; rows equal in id, source and size share their fate except in
@@ -104,6 +109,7 @@ def mixing_plan(docs: DataFrame, shards: int = 64, blocks_per_shard: int = 16, s
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     sources = stored(source_targets(sizes, weights, share, most_epochs), "mix-sources")
+    shards = shards or enough_shards(int(sources.agg(F.sum("target")).first()[0] or 0))
     total = F.sum("source_size").over(Window.partitionBy())
     parts = F.greatest(F.lit(1), F.ceil(F.col("source_size") / total * (shards * blocks_per_shard))).cast("long")
     dealt = (sizes.alias("d").join(sources.withColumn("parts", F.coalesce(parts, F.lit(1))).alias("s"),
@@ -149,12 +155,41 @@ def mixing_plan(docs: DataFrame, shards: int = 64, blocks_per_shard: int = 16, s
                     F.slice(F.coalesce("shards", F.array().cast("array<bigint>")), F.lit(1), F.col("copies")).alias("shards")))
 
 
-def _fill(part: DataFrame, seed: int, passes: int = 6) -> DataFrame:
+def _narrowed(part: DataFrame, seed: int, most: int, cells: int = 256) -> tuple[DataFrame, list[DataFrame]]:
+    """Decide on most documents of the split blocks by cells of them, until at most ``most`` of a source are open.
+
+    Cells are taken whole in their order while they surely fit the room, and left out where they surely
+    don't; only those about the end stay open.  Documents are only counted and joined, never sorted.
+    Returns the open documents, with the room that is left, and the decided ones.
+    """
+    decided, before = [], None
+    while True:
+        now = part.groupBy("src").count().agg(F.max("count")).first()[0] or 0
+        if now <= most or now == before:  # rows that repeat an id and a size can't be told apart
+            return part, decided
+        before = now
+        part = part.withColumn("cell", F.pmod(F.xxhash64(F.lit(seed + len(decided)), "doc_id", "size", F.lit("cell")), F.lit(cells)))
+        of = Window.partitionBy("src")
+        end = F.sum("words").over(of.orderBy("cell"))
+        sums = part.groupBy("src", "cell").agg(F.sum("size").alias("words"), F.first("room").alias("cell_room"))
+        near = 8 * F.max("words").over(of)
+        sums = (sums.withColumn("fate", F.when(end <= F.col("cell_room") - near, 1).when(end - F.col("words") >= F.col("cell_room") + near, 0))
+                .withColumn("used", F.coalesce(F.sum(F.when(F.col("fate") == 1, F.col("words"))).over(of), F.lit(0)))
+                .select("src", "cell", "fate", "used"))
+        part = stored(part.join(sums, ["src", "cell"]).withColumn("room", F.col("room") - F.col("used")).drop("cell", "used"), "mix-split")
+        decided.append(part.where("fate IS NOT NULL").withColumnRenamed("fate", "more"))
+        part = part.where("fate IS NULL").drop("fate")
+
+
+def _fill(part: DataFrame, seed: int, passes: int = 6, most: int = 5_000) -> DataFrame:
     """Take documents of a source's split blocks in random order until the room is used up.
 
     What the first pass leaves is smaller than the next document, so further passes go
-    on with those that still fit; every pass only narrows the gap.
+    on with those that still fit; every pass only narrows the gap, which stays below the size
+    of the smallest document that was left out or, after the last pass, of one that still fits.
+    At most about ``most`` documents of a source are ordered, whatever its size.
     """
+    part, decided = _narrowed(stored(part, "mix-split"), seed, most)
     of = Window.partitionBy("src")
     order = of.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     part = part.withColumn("more", F.lit(0))
@@ -163,6 +198,8 @@ def _fill(part: DataFrame, seed: int, passes: int = 6) -> DataFrame:
         part = part.withColumn("gap", gap).withColumn("fits", (F.col("more") == 0) & (F.col("size") <= F.col("gap")))
         used = F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(order)
         part = part.withColumn("used", used).withColumn("more", F.when(F.col("fits") & (F.col("used") <= F.col("gap")), 1).otherwise(F.col("more")))
+    for rows in decided:
+        part = part.unionByName(rows, allowMissingColumns=True)
     return part
 
 
