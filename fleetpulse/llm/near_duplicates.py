@@ -1,11 +1,12 @@
 """Similarity join of documents by the Jaccard similarity of their word n-grams.
 
-MinHash bands of one fixed length find candidates: each tree has a row of minimum hashes,
-and two documents meet in a tree when they share its prefix.  The length is the longest
-with which pairs at the threshold meet in some tree with the target recall; it follows
-from the threshold alone, not from the documents.  What meets is joined to candidate groups, and inside these
-every pair is verified exactly.  Large groups are verified in pairs of bounded blocks,
-so neither a task nor the output grows with the square of a group.
+A forest of prefix tries finds candidates: each tree has a row of minimum hashes for every
+text, its path.  All trees are climbed together from the leaves, one hash at a time, until
+pairs at the threshold meet in some tree with the target recall; since that depends on the
+threshold alone, all paths are cut at one level, and two texts meet where they share what is left.
+What meets is joined to candidate groups, and inside these every pair is verified exactly.
+Large groups are cut into bounded blocks along the sorted paths, and two blocks are compared
+only if texts of theirs meet, so neither a task nor the output grows with the square of a group.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +67,8 @@ def text_key(text: Column) -> Column:
 
 
 def _prefixes(texts: DataFrame, trees: int, depth: int, length: int, n: int) -> DataFrame:
-    """``key`` and, for each tree, the hash of the first ``length`` minimum hashes."""
+    """``key``, for each tree the hash of the first ``length`` minimum hashes, and these of the first tree
+    as bytes that sort like them, ``path``."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, numbers = WordHashes(), np.random.default_rng(11)
@@ -73,20 +76,40 @@ def _prefixes(texts: DataFrame, trees: int, depth: int, length: int, n: int) ->
         mix = numbers.integers(1, 1 << 62, length, np.uint64) * np.uint64(2) + np.uint64(1)
         of_tree = np.arange(trees, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
         for b in batches:
-            rows = []
+            rows, paths = [], []
             for text in b["text"]:
                 found = shingles(text or "", hashes, n).astype(np.uint32)
                 if not len(found):
                     rows.append([])
+                    paths.append(b"")
                     continue
                 least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
                 for at in range(0, len(found), 256):
                     np.minimum(least, (found[at : at + 256, None] * factors).min(0), out=least)
                 total = (least.reshape(trees, length).astype(np.uint64) * mix).sum(1) + of_tree
                 rows.append(((total ^ (total >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)).view(np.int64))
-            yield pd.DataFrame({"key": b["key"], "prefixes": rows})
+                paths.append(least[:length].astype(">u4").tobytes())
+            yield pd.DataFrame({"key": b["key"], "prefixes": rows, "path": paths})
 
-    return texts.mapInPandas(sketch, "key binary, prefixes array<bigint>")
+    return texts.mapInPandas(sketch, "key binary, prefixes array<bigint>, path binary")
+
+
+def _blocks(members: DataFrame, block_texts: int, block_chars: int) -> DataFrame:
+    """``component``, ``key`` and ``block``: each group cut along its sorted paths into blocks of bounded size."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, texts, chars, last = TaskContext.get().partitionId() << 32, 0, 0, None
+        for b in batches:
+            blocks = []
+            for component, size in zip(b["component"], b["chars"], strict=True):
+                if texts and (component != last or texts >= block_texts or chars + size > block_chars):
+                    block, texts, chars = block + 1, 0, 0
+                blocks.append(block)
+                texts, chars, last = texts + 1, chars + size, component
+            yield b[["component", "key"]].assign(block=blocks)
+
+    order = ["component", "path", "key"]
+    return members.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(cut, "component binary, key binary, block bigint")
 
 
 def verified_links(sets: list[np.ndarray], first: int, similarity: float) -> np.ndarray:
@@ -190,13 +213,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, trees:
     met = spots.join(shared, "prefix").where("key <> least").select(F.col("key").alias("a"), F.col("least").alias("b"))
     groups = connected_components(met).withColumnRenamed("node", "key")
 
-    # A member of block x of a group goes to every pair of blocks with x.
-    members = stored(texts.join(groups, "key"), "candidates")
-    sizes = (members.groupBy("component").agg(F.count(F.lit(1)).alias("texts"), F.sum(F.length("text")).alias("chars"))
-             .select("component", F.greatest(F.ceil(F.col("texts") / block_texts), F.ceil(F.col("chars") / block_chars), F.lit(1)).cast("int").alias("blocks")))
-    dealt = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-    units = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    units = units.select("component", "key", "text", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    members = stored(texts.join(groups, "key").withColumn("chars", F.length("text")), "candidates")
+    crowded = (members.groupBy("component").agg(F.count(F.lit(1)).alias("texts"), F.sum("chars").alias("all_chars"))
+               .where((F.col("texts") > block_texts) | (F.col("all_chars") > block_chars)).select("component"))
+    crowded = stored(crowded, "crowded")
+    whole = members.join(crowded, "component", "left_anti").select("component", "key", "text", *[F.lit(0).cast("long").alias(c) for c in ("block", "i", "j")])
+
+    # Blocks of a crowded group are compared where they share a prefix; each goes to every pair that it is in.
+    blocks = stored(_blocks(members.join(crowded, "component", "left_semi").drop("text").join(sketches.select("key", "path"), "key"),
+                            block_texts, block_chars), "blocks")
+    there = spots.join(blocks, "key").select("prefix", "block").distinct()
+    pairs = (there.withColumnRenamed("block", "i").join(there.withColumnRenamed("block", "j"), "prefix").where("i <= j").select("i", "j").distinct()
+             .select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block")))
+    cut = members.drop("component").join(blocks.join(pairs, "block"), "key").select(*whole.columns)
+    units = whole.union(cut)
     links = stored(_verify(units, similarity, n), "links")
 
     classes = connected_components(links.select("a", "b")).withColumnRenamed("node", "key")
