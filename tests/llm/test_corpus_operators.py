@@ -9,6 +9,7 @@ import gzip
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -50,13 +51,32 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert plan.sort_values(order)["taken"].tolist() == again.sort_values(order)["taken"].tolist()
 
 
+def test_a_large_source_is_narrowed_before_it_is_ordered(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = ["w " * rng.randint(1, 30) for _ in range(6000)]
+    docs = documents(spark, texts[:5000], "a").union(documents(spark, texts[5000:], "b"))
+    open_rows, narrowed = [], mixing._narrowed
+
+    def watched(part, seed, most):
+        left, decided = narrowed(part, seed, 100)
+        open_rows.append((left.groupBy("src").count().agg({"count": "max"}).first()[0], len(decided)))
+        return left, decided
+
+    monkeypatch.setattr(mixing, "_narrowed", watched)
+    plan = mixing.mixing_plan(docs, weights=(1.0, 3.0)).toPandas()
+    assert open_rows[0][0] <= 100 and open_rows[0][1] >= 1
+    assert len(plan) == 6000
+    by = plan.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert (abs(by["taken"] - by["target"]) <= 5).all()
+
+
 def test_encoding_equals_the_library(spark):
     import sentencepiece
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = [None, "", " ", "  a  b ", "a\n\n b\r\n", "▁a▁▁", "\x00", "é́ 😀 x", "<s> hi </s>", "word " * 3000]
-    rows = pieces.encode_documents(documents(spark, texts), path).toPandas().sort_values("doc_id")
+    rows = pieces.encode_documents(documents(spark, texts), path, most_bytes=100).toPandas().sort_values("doc_id")
     for text, row in zip(texts, rows.itertuples(), strict=True):
         ids = library.encode(text or "", add_bos=True, add_eos=True)
         assert list(row.ids) == ids
@@ -90,6 +110,30 @@ def test_page_text_drops_everything_but_the_article(spark):
     assert texts[3] == "Story 3" and texts[99] == ""
 
 
+STORY = "<h1>Tides</h1><p>They rise twice a day, and fall as often, wherever the sea is wide.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='has-sidebar'><article>{STORY}</article><div class='sidebar'>More</div></div>",
+    f"<div class='layout sidebar-right'><article>{STORY}</article><div class='sidebar'>More</div></div>",
+    f"<div class='page sidebar-right'><div>{STORY}</div></div>",
+    f"<form id='aspnetForm'><nav>Home</nav><div>{STORY}</div></form>",
+    f"<article class='post no-comments category-promo'>{STORY}</article>",
+    f"<div>{STORY}</div><article>Next: moons</article>",
+    f"<article>{STORY}</article><section class='comments'><article class='comment'>{'So true. ' * 40}</article></section>",
+    f"<article>{STORY}</article><div class='related'><article>Next: moons</article></div><form>Your name</form>",
+])
+def test_the_article_is_found_in_common_layouts(page):
+    assert html_text.main_text(f"<body>{page}</body>") == "Tides\nThey rise twice a day, and fall as often, wherever the sea is wide."
+
+
+def test_deep_pages_take_linear_time():
+    start = time.process_time()
+    assert html_text.main_text("<div>a" * 50_000) == "\n".join("a" * 50_000)
+    assert html_text.main_text("<div>" * 50_000 + "a" + "</span></p></b>" * 50_000) == "a"
+    assert time.process_time() - start < 20
+
+
 def test_an_article_on_many_pages_of_a_site_is_kept(spark):
     article = "<article><div><h2>Tides</h2><p>They rise.</p></div><table><tr><td>9:40</table></article>"
     rows = [(i, "http://h.example/", f"<div><div>Read our terms</div><div>Offer {i}</div><div>{article}</div></div>") for i in range(12)]
@@ -125,6 +169,22 @@ def test_near_duplicates_match_brute_force(spark):
         assert rows["n_links"].tolist() == links
 
 
+def test_pairs_close_to_the_threshold_are_found(spark):
+    rng, texts = random.Random(12), []
+    for i in range(600):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(120)]
+        other = list(words)
+        start = rng.randrange(0, 105)
+        other[start : start + rng.randint(10, 16)] = [f"v{i}"]  # leaves 0.79 to 0.85 of the n-grams in common
+        texts += [" ".join(words), " ".join(other)]
+    grams = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    near = [len(a & b) >= 0.8 * len(a | b) for a, b in zip(grams[::2], grams[1::2], strict=True)]
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).toPandas().sort_values("doc_id")
+    found = rows["n_links"].to_numpy()[::2] == 1
+    assert sum(near) > 300 and not (found & ~np.array(near)).any()
+    assert found.sum() >= 0.99 * sum(near)
+
+
 @pytest.mark.parametrize("ids", [[None] * 7, [1, 2, 1, 3, 1, 1, 4], [5, None, 5, 5, None, None, None]])
 def test_one_document_of_each_class_stays_whatever_its_ids(spark, ids):
     one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
