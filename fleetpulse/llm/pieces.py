@@ -14,6 +14,7 @@ import re
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,11 +27,11 @@ MARK = "▁"
 class ChunkTable:
     """Ids and decoded text of whole texts, equal to the library's own.
 
-    ``most`` bounds the table; it is emptied when full, which costs time but never
+    The table holds the decoded text only where it differs from the chunk.  ``most`` bounds it; it is emptied when full, which costs time but never
     changes a result.
     """
 
-    def __init__(self, model: bytes, most: int = 400_000):
+    def __init__(self, model: bytes, most: int = 150_000):
         spec = sentencepiece_model_pb2.ModelProto()
         spec.ParseFromString(model)
         norm = spec.normalizer_spec
@@ -52,10 +53,12 @@ class ChunkTable:
             self.ids.clear()
             self.texts.clear()
             new = list(chunks)
-        for chunk, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
+        found = self.model.encode(new, num_threads=1)
+        # A piece in front keeps the decoder from taking the marker for the start of a text.
+        for chunk, ids, text in zip(new, found, self.model.decode([self.lead + ids for ids in found], num_threads=1), strict=True):
             self.ids[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-            # A piece in front keeps the decoder from taking the marker for the start of a text.
-            self.texts[chunk] = self.model.decode(self.lead + ids)[1:]
+            if text[1:] != chunk.replace(MARK, " "):
+                self.texts[chunk] = text[1:]
 
     def encode_decode(self, text: str | None) -> tuple[bytes, str]:
         """The ids with begin and end, as little-endian 32-bit integers, and the decoded text."""
@@ -64,28 +67,34 @@ class ChunkTable:
         chunks = self.chunks(self.prefix + text.replace(" ", MARK))
         self._learn(set(chunks))
         ids = b"".join(map(self.ids.__getitem__, chunks))
-        decoded = "".join(map(self.texts.__getitem__, chunks))
+        plain = self.texts.keys().isdisjoint(chunks)
+        decoded = "".join(chunks if plain else [self.texts.get(c, c) for c in chunks]).replace(MARK, " ")
         return self.begin + ids + self.end, decoded[1:] if self.prefix else decoded
 
 
-def encode_documents(docs: DataFrame, model_file: str, with_ids: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, with_ids: bool = True, most_bytes: int = 4 << 20) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and, on demand, the ``ids``.
 
-    A null or empty text has only the begin and end ids and decodes to nothing.
+    A null or empty text has only the begin and end ids and decodes to nothing.  Rows leave a task
+    as soon as their ids fill ``most_bytes``, which bounds its memory.  Repeated rows and ids each keep their row.
     """
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())  # one vocabulary file, whatever the input's size
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = ChunkTable(model.value)
+        names = ["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
+            rows, held, first = [], 0, 0
+            for at, text in enumerate(batch["text"], 1):
                 ids, decoded = table.encode_decode(text)
-                row = [len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()]
-                rows.append((*row, memoryview(ids).cast("I").tolist()) if with_ids else row)
-            names = ["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
-            yield pd.concat([batch[["doc_id"]], pd.DataFrame(rows, columns=names, index=batch.index)], axis=1)
+                row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+                rows.append((*row, np.frombuffer(ids, "<i4")) if with_ids else row)
+                held += len(ids) * with_ids
+                if held >= most_bytes or at == len(batch):
+                    part = batch[["doc_id"]].iloc[first:at]
+                    yield pd.concat([part, pd.DataFrame(rows, columns=names, index=part.index)], axis=1)
+                    rows, held, first = [], 0, at
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
