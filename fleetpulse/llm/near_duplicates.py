@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import WORD, stored
@@ -95,21 +95,29 @@ def _prefixes(texts: DataFrame, trees: int, depth: int, length: int, n: int) ->
 
 
 def _blocks(members: DataFrame, block_texts: int, block_chars: int) -> DataFrame:
-    """``component``, ``key`` and ``block``: each group cut along its sorted paths into blocks of bounded size."""
+    """``component``, ``key`` and ``block``: each group cut along its sorted paths into blocks of bounded size.
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, texts, chars, last = TaskContext.get().partitionId() << 32, 0, 0, None
+    Range partitions hold the sorted paths.  Each sums up its texts' shares of a block, and the sums of the
+    partitions before it, one for each group, turn these into shares since the start of the group.
+    """
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, last, total = TaskContext.get().partitionId(), None, 0.0
         for b in batches:
-            blocks = []
-            for component, size in zip(b["component"], b["chars"], strict=True):
-                if texts and (component != last or texts >= block_texts or chars + size > block_chars):
-                    block, texts, chars = block + 1, 0, 0
-                blocks.append(block)
-                texts, chars, last = texts + 1, chars + size, component
-            yield b[["component", "key"]].assign(block=blocks)
+            upto = []
+            for component, chars in zip(b["component"], b["chars"], strict=True):
+                total = (total if component == last else 0.0) + max(1 / block_texts, chars / block_chars)
+                upto.append(total)
+                last = component
+            yield b[["component", "key"]].assign(part=part, upto=upto)
 
     order = ["component", "path", "key"]
-    return members.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(cut, "component binary, key binary, block bigint")
+    sums = stored(members.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        add_up, "component binary, key binary, part int, upto double"), "block-sums")
+    parts = sums.groupBy("component", "part").agg(F.max("upto").alias("sum"))
+    before = F.sum("sum").over(Window.partitionBy("component").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("component", "part", F.coalesce(before, F.lit(0.0)).alias("before"))
+    return sums.join(parts, ["component", "part"]).select("component", "key", F.floor(F.col("before") + F.col("upto")).alias("block"))
 
 
 def verified_links(sets: list[np.ndarray], first: int, similarity: float) -> np.ndarray:
@@ -222,10 +230,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, trees:
     # Blocks of a crowded group are compared where they share a prefix; each goes to every pair that it is in.
     blocks = stored(_blocks(members.join(crowded, "component", "left_semi").drop("text").join(sketches.select("key", "path"), "key"),
                             block_texts, block_chars), "blocks")
-    there = spots.join(blocks, "key").select("prefix", "block").distinct()
-    pairs = (there.withColumnRenamed("block", "i").join(there.withColumnRenamed("block", "j"), "prefix").where("i <= j").select("i", "j").distinct()
-             .select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block")))
-    cut = members.drop("component").join(blocks.join(pairs, "block"), "key").select(*whole.columns)
+    there = spots.join(blocks, "key").select("component", "prefix", "block").distinct()
+    pairs = (there.withColumnRenamed("block", "i").join(there.withColumnRenamed("block", "j"), ["component", "prefix"])
+             .where("i <= j").select("component", "i", "j").distinct()
+             .select("component", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block")))
+    cut = members.drop("component").join(blocks.join(pairs, ["component", "block"]), "key").select(*whole.columns)
     units = whole.union(cut)
     links = stored(_verify(units, similarity, n), "links")
 
