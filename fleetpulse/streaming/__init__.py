@@ -8,7 +8,9 @@ keyed state, and writes through an idempotent sink:
 * whole-result tables ("complete" output) are written per micro-batch as
   ``batch=<id>`` snapshots by ``foreachBatch``; readers take the newest committed;
 * keyed tables updated in place are written as a changelog ``batch_id=<id>`` and
-  read back as the newest row per key.
+  read back as the newest row per key;
+* sequences of a vehicle's reports are summed up per hour of report time, so a late
+  report redoes one hour, and readers join the hours.
 
 Anything that depends on "now" or on the whole fleet (horizons, global top-k,
 fleet means) runs as a batch step over the state snapshot inside
