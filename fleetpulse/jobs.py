@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import is_active
 from fleetpulse.functions.timecols import utc_hour_of_day
-from fleetpulse.plans import fleet, history, landing, models, profiles, quality, stops
+from fleetpulse.plans import fleet, history, journeys, landing, models, profiles, quality, stops, stores
 from fleetpulse.schema import STATE_FIELDS
 from fleetpulse.sources.archive import active_reports, flatten_archive, read_archive
 from fleetpulse.session import work_dir
@@ -27,6 +27,8 @@ from fleetpulse.streaming import live
 EXAMPLE_AS_OF_MS = 1_777_881_600_000
 # Start of the latest day in the archive of past mornings: 2026-05-01 00:00 UTC in epoch ms.
 LATEST_MORNING_MS = 1_777_593_600_000
+# When the passenger of the reachability example sets out: 2026-05-04 07:00 UTC in epoch ms.
+SET_OUT_MS = 1_777_878_000_000
 
 
 def _active(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
@@ -216,6 +218,25 @@ def stop_hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stops.stop_hop_distances(_arrivals(spark, tables_dir))
 
 
+# ------------------------------------------------------------ journeys
+
+def connection_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long passengers wait when they change lines, per stop and pair of lines."""
+    return journeys.connection_waits(_arrivals(spark, tables_dir))
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How early a passenger from the busiest stop can reach each other stop."""
+    return journeys.earliest_arrivals(_arrivals(spark, tables_dir), SET_OUT_MS)
+
+
+def arrival_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each vehicle in service will reach the stops ahead of it, judging by the past mornings."""
+    fields = ["id", "lastupdate", "routeid", "finalstopid", "laststopid"]
+    past = active_reports(read_archive(spark, tables_dir, "past_reports"), fields, keep=())
+    return journeys.arrival_board(_active(spark, tables_dir, fields), past)
+
+
 # ------------------------------------------------------------ input health
 
 def active_reports_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +272,19 @@ def feed_quality_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_quality_hourly(read_feed(spark, tables_dir))
 
 
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the feed sends, and whether the declared schema expects it."""
+    return stores.feed_schema_drift(read_feed(spark, tables_dir))
+
+
+def merged_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the reports of the archive, the feed and the captures into one table, and read it back."""
+    captured = decode_messages(capture_scan(read_capture_lines(spark, tables_dir)))
+    merged = stores.merged_report_history(flatten_archive(read_archive(spark, tables_dir), keep=()),
+                                          decode_messages(read_feed(spark, tables_dir)), captured)
+    return _write_result(spark, "merged_report_history", merged)
+
+
 def late_arrival_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival lag per hour."""
     return quality.late_arrival_stats(
