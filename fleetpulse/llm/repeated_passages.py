@@ -24,12 +24,24 @@ from .common import stored
 
 GRAM = 32
 PLACE_BITS = np.uint64(28)
+SECTION = 1 << 24  # bytes of a text that are looked at together; must fit in PLACE_BITS
 PAD = 0xFF  # never occurs in UTF-8
 CODES = np.random.default_rng(23).integers(0, 1 << 63, 256, np.uint64)
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of all windows: hash, place, and the first and last window that each stands for."""
+    """The anchors of all windows: hash, place, and the first and last window that each stands for.
+
+    Long texts are taken in sections that share ``length - 1`` bytes, so each window lies in exactly one.
+    An anchor on an edge then stands twice, for different windows.
+    """
+    starts = range(0, max(len(data) - length, 0) + 1, SECTION - length + 1)
+    found = [(start, _section_anchors(data[start : start + SECTION], length)) for start in starts]
+    parts = [(h, at + start, first + start, last + start) for start, (h, at, first, last) in found]
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def _section_anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     span = length - GRAM + 1
     if len(data) < length:
         none = np.zeros(0, np.int64)

@@ -197,8 +197,9 @@ def test_one_document_of_each_class_stays_whatever_its_ids(spark, ids):
     assert sorted(classes["count"]) == [2, 2, 3]
 
 
-@pytest.mark.parametrize("block", [10_000, 4])
-def test_repeated_passages_match_brute_force(spark, block):
+@pytest.mark.parametrize(("block", "section"), [(10_000, 1 << 24), (4, 1 << 24), (10_000, 150)])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, block, section):
+    monkeypatch.setattr(repeated_passages, "SECTION", section)
     rng, length = random.Random(2), 60
     base = ["".join(rng.choice("abcdé \n") for _ in range(300)) for _ in range(6)]
     texts = [None, "", "ab" * 200]
