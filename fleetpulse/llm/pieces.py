@@ -15,7 +15,7 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +36,10 @@ class ChunkTable:
         spec.ParseFromString(model)
         norm = spec.normalizer_spec
         pieces = [p.piece for p in spec.pieces if p.type == p.NORMAL]
-        if norm.precompiled_charsmap or norm.remove_extra_whitespaces or any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces):
+        if (norm.precompiled_charsmap or spec.denormalizer_spec.precompiled_charsmap or norm.remove_extra_whitespaces
+                or any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces)):
             raise ValueError("this model normalises text or has pieces that cross white-space markers")
+        self.special = frozenset(i for i, p in enumerate(spec.pieces) if p.type != p.NORMAL)
         self.prefix = MARK if norm.add_dummy_prefix else ""
         norm.add_dummy_prefix = False
         self.model = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
@@ -54,11 +56,15 @@ class ChunkTable:
             self.texts.clear()
             new = list(chunks)
         found = self.model.encode(new, num_threads=1)
-        # A piece in front keeps the decoder from taking the marker for the start of a text.
-        for chunk, ids, text in zip(new, found, self.model.decode([self.lead + ids for ids in found], num_threads=1), strict=True):
+        for chunk, ids in zip(new, found, strict=True):
             self.ids[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-            if text[1:] != chunk.replace(MARK, " "):
-                self.texts[chunk] = text[1:]
+        # Ordinary pieces spell out their chunk; bytes, unknown and special ones may decode to something else.
+        odd = [(chunk, ids) for chunk, ids in zip(new, found, strict=True) if not self.special.isdisjoint(ids)]
+        if odd:
+            # A piece in front keeps the decoder from taking the marker for the start of a text.
+            for (chunk, _), text in zip(odd, self.model.decode([self.lead + ids for _, ids in odd], num_threads=1), strict=True):
+                if text[1:] != chunk.replace(MARK, " "):
+                    self.texts[chunk] = text[1:]
 
     def encode_decode(self, text: str | None) -> tuple[bytes, str]:
         """The ids with begin and end, as little-endian 32-bit integers, and the decoded text."""
@@ -81,21 +87,26 @@ def encode_documents(docs: DataFrame, model_file: str, with_ids: bool = True, mo
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())  # one vocabulary file, whatever the input's size
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(model.value)
-        names = ["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
         for batch in batches:
-            rows, held, first = [], 0, 0
-            for at, text in enumerate(batch["text"], 1):
-                ids, decoded = table.encode_decode(text)
-                row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
-                rows.append((*row, np.frombuffer(ids, "<i4")) if with_ids else row)
-                held += len(ids) * with_ids
-                if held >= most_bytes or at == len(batch):
-                    part = batch[["doc_id"]].iloc[first:at]
-                    yield pd.concat([part, pd.DataFrame(rows, columns=names, index=part.index)], axis=1)
-                    rows, held, first = [], 0, at
-
+            rows, held, size, first = [], [], 0, 0
+            for at, text in enumerate(batch.column("text"), 1):
+                ids, decoded = table.encode_decode(text.as_py())
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
+                if with_ids:
+                    held.append(ids)
+                    size += len(ids)
+                if size >= most_bytes or at == batch.num_rows:
+                    columns = [batch.column("doc_id").slice(first, at - first), *map(pa.array, zip(*rows, strict=True))]
+                    if with_ids:
+                        # The ids stay one buffer: as Python integers they would take many times its size.
+                        ends = np.cumsum([0, *(n for n, _, _ in rows)], dtype=np.int32)
+                        columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(held), "<i4")))
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                    rows, held, size, first = [], [], 0, at
+
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-            .mapInPandas(encode, f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids))
+            .mapInArrow(encode, f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids))
