@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.timecols import utc_hour_of_day
 from fleetpulse.operators.sequence import fill_forward, split_hot_keys, with_previous
+from fleetpulse.session import work_dir
 
 # How far ahead the delay is forecast, in milliseconds (five minutes).
 FORECAST_AHEAD_MS = 300_000
@@ -34,6 +35,13 @@ def _split_time(df: DataFrame, time: str, share: float):
     return df.agg(F.percentile_approx(time, share, 10_000)).scalar()
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read back, so later steps don't compute it again."""
+    path = work_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def future_delay(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
                  tolerance_ms: int = FORECAST_TOLERANCE_MS) -> DataFrame:
     """Each distinct report with the delay its vehicle reported ``ahead_ms`` later.
@@ -41,25 +49,24 @@ def future_delay(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
     The later report is the vehicle's first one at or after ``lastupdate + ahead_ms``
     (and within ``tolerance_ms`` of it): an as-of lookup done by sorting probe rows
     among real reports per vehicle, in reverse time, and filling the newest real
-    report forward.
+    report forward.  A probe row carries what was known at its report, so its result
+    needs no join back.  Steps that are read several times are stored once.
     """
-    reports = latest_by_time(active)
+    reports = _kept(latest_by_time(active).where(F.col("id").isNotNull() & F.col("lastupdate").isNotNull()), "forecast-reports")
     seq = with_previous(split_hot_keys(reports, ["id"], "lastupdate"), ["id"], ["lastupdate"], ["delay"], "lastupdate")
-    features = seq.select("id", "lastupdate", "lineid", "vtype", "delay",
-                          F.coalesce(F.col("delay") - F.col("prev_delay"), F.lit(0.0)).alias("delay_change"))
-    real = reports.select("id", (-F.col("lastupdate")).alias("_rt"), F.lit(0).alias("_probe"),
-                          F.struct(F.col("lastupdate").alias("t"), F.col("delay").alias("d")).alias("_mark"),
-                          F.lit(None).cast("bigint").alias("_origin"))
-    probes = reports.select("id", (-(F.col("lastupdate") + F.lit(ahead_ms))).alias("_rt"), F.lit(1).alias("_probe"),
-                            F.lit(None).cast("struct<t:bigint,d:double>").alias("_mark"),
-                            F.col("lastupdate").alias("_origin"))
-    merged = split_hot_keys(real.unionByName(probes), ["id"], "_rt")
+    features = _kept(seq.select("id", "lastupdate", "lineid", "vtype", "delay",
+                                F.coalesce(F.col("delay") - F.col("prev_delay"), F.lit(0.0)).alias("delay_change")),
+                     "forecast-features")
+    known = ["lastupdate", "lineid", "vtype", "delay", "delay_change"]
+    real = features.select("id", (-F.col("lastupdate")).alias("_rt"), F.lit(0).alias("_probe"),
+                           F.struct(F.col("lastupdate").alias("t"), F.col("delay").alias("d")).alias("_mark"))
+    probes = (features.where(F.col("delay").isNotNull())
+              .select("id", (-(F.col("lastupdate") + F.lit(ahead_ms))).alias("_rt"), F.lit(1).alias("_probe"), *known))
+    merged = split_hot_keys(real.unionByName(probes, allowMissingColumns=True), ["id"], "_rt")
     filled = fill_forward(merged, ["id"], ["_rt", "_probe"], "_rt", "_mark", "_next")
-    targets = (filled.where((F.col("_probe") == 1) & F.col("_next").isNotNull()
-                            & (F.col("_next.t") <= F.col("_origin") + F.lit(ahead_ms + tolerance_ms)))
-               .select("id", F.col("_origin").alias("lastupdate"), F.col("_next.d").alias("future_delay")))
-    return features.join(targets, ["id", "lastupdate"]).where(
-        F.col("delay").isNotNull() & F.col("future_delay").isNotNull())
+    return (filled.where((F.col("_probe") == 1) & F.col("_next.d").isNotNull()
+                         & (F.col("_next.t") <= F.col("lastupdate") + F.lit(ahead_ms + tolerance_ms)))
+            .select("id", *known, F.col("_next.d").alias("future_delay")))
 
 
 def latest_by_time(active: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def delay_forecast(active: DataFrame, ahead_ms: int = FORECAST_AHEAD_MS,
     rows by report time and applied to the rest.  Columns: id, lastupdate, lineid,
     delay, future_delay, predicted_delay.
     """
-    data = (future_delay(active, ahead_ms)
+    data = (_kept(future_delay(active, ahead_ms), "forecast-data")
             .withColumn("hour", utc_hour_of_day("lastupdate").cast("double"))
             .withColumn("line", F.coalesce(F.col("lineid").cast("string"), F.lit("none")))
             .withColumn("vt", F.coalesce(F.col("vtype"), F.lit(0)).cast("double")))

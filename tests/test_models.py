@@ -27,6 +27,16 @@ def test_future_delay_is_first_report_after_horizon(spark):
     assert got == {i * 60_000: float(i + 5) for i in range(7)}
 
 
+def test_forecast_rows_are_prepared_once(spark):
+    # Made-up reports of two vehicles. The forecasts read stored rows, they don't order the reports again.
+    rows = [(v, i * 60_000, float(i), 7, 2) for v in "ab" for i in range(40)]
+    df = spark.createDataFrame(rows, "id string, lastupdate bigint, delay double, lineid int, vtype int")
+    pred = models.delay_forecast(df)
+    plan = pred._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "Window" not in plan
+    assert pred.where("future_delay = delay + 5").count() == pred.count() > 0
+
+
 def _mae(df, truth, guess):
     return df.agg(F.avg(F.abs(F.col(truth) - F.col(guess)))).collect()[0][0]
 
