@@ -197,6 +197,21 @@ def test_one_document_of_each_class_stays_whatever_its_ids(spark, ids):
     assert sorted(classes["count"]) == [2, 2, 3]
 
 
+def test_whole_rows_are_shuffled_once_to_drop_near_copies(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    text = " ".join(f"w{i}" for i in range(60))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept = near_duplicates.one_of_each(documents(spark, [text, text + " end", "alone"]))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "ReusedExchange [row#" in plan
+
+
 @pytest.mark.parametrize(("block", "section"), [(10_000, 1 << 24), (4, 1 << 24), (10_000, 150)])
 def test_repeated_passages_match_brute_force(spark, monkeypatch, block, section):
     monkeypatch.setattr(repeated_passages, "SECTION", section)
