@@ -136,8 +136,7 @@ def arrival_board(active: DataFrame, past: DataFrame) -> DataFrame:
     route has no past hops is left out.
     """
     newest = _entries(active).groupBy("id").agg(F.max("lastupdate").alias("_seen"))
-    now = newest.agg(F.max("_seen").alias("_now"))
-    in_service = newest.join(F.broadcast(now), F.col("_seen") > F.col("_now") - IN_SERVICE_MS).select("id")
+    in_service = newest.where(F.col("_seen") > newest.agg(F.max("_seen")).scalar() - IN_SERVICE_MS).select("id")
     last = (run_arrivals(active).groupBy("id").agg(F.max(F.struct(*_ENTRY)).alias("_last")).join(in_service, "id")
             .select("id", "_last.*"))
     return (last.join(usual_next_stops(past), ["routeid", "finalstopid"])
